@@ -279,7 +279,7 @@ WITH fact AS ({SILVER_ORDERS_SQL}), c AS ({SILVER_CUSTOMERS_SQL}),
 j AS (SELECT c.customer_unique_id, f.order_id, f.order_purchase_timestamp, f.total_price
       FROM fact f JOIN c ON f.customer_id = c.customer_id)
 SELECT customer_unique_id, order_id, order_purchase_timestamp, total_price,
-       CAST(sum(total_price) OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp
+       CAST(sum(total_price) OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp ASC NULLS FIRST
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(10,2)) AS cumulative_sales
 FROM j
 """

@@ -204,7 +204,7 @@ def category_monthly_growth(kpi: DataFrame) -> DataFrame:
 GOLD_CUMULATIVE_SALES_SQL = f"""
 WITH fact AS ({SILVER_ORDERS_SQL})
 SELECT customer_id, order_id, order_purchase_timestamp, total_price,
-       CAST(sum(total_price) OVER (PARTITION BY customer_id ORDER BY order_purchase_timestamp
+       CAST(sum(total_price) OVER (PARTITION BY customer_id ORDER BY order_purchase_timestamp ASC NULLS FIRST
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(10,2)) AS cumulative_sales,
        year, month, day
 FROM fact
