@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, approx, current_state, gold, quality, reports, silver
+from orderlake.operators import analytics, approx, current_state, gold, models, quality, reports, silver
 from orderlake.operators.bronze import bronze_orders, month_folder_counts
 from orderlake.functions.columns import month_range_number
 from orderlake.plans import pipeline
@@ -393,3 +393,26 @@ def end_to_end_build(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark, "build")
     result = pipeline.build_all(store, read_raw_tables(spark, source_dir))
     return result.table_counts
+
+
+# Models -------------------------------------------------------------------------------------
+
+
+def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted against actual delivery days for each order of the latest purchase month."""
+    return models.delivery_days_model(
+        _fact(spark, source_dir),
+        _products(spark, source_dir),
+        _customers(spark, source_dir),
+        silver.silver_sellers(_raw(spark, source_dir, "sellers")),
+    )
+
+
+def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out delivered orders with their low-score label and predicted probability."""
+    return models.low_review_risk_model(
+        _lateness(spark, source_dir),
+        _fact(spark, source_dir),
+        _products(spark, source_dir),
+        silver.silver_order_reviews(_raw(spark, source_dir, "order_reviews")),
+    )
