@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderlake.operators import current_state, gold, silver
 from orderlake.operators.bronze import bronze_orders
@@ -13,6 +14,11 @@ from orderlake.schemas import MONTH_PARTITIONED, RAW_SCHEMAS, SILVER_SCHEMAS
 
 _KEYS_SCHEMA = "customer_state string, year int, month int, order_id string, batch_id int"
 
+_ROWS_SCHEMA = StructType(
+    SILVER_SCHEMAS["silver_orders"].fields
+    + [StructField("bucket", IntegerType()), StructField("batch_id", IntegerType())]
+)
+
 # One arriving file per micro-batch keeps batches small and ordered like the files.
 FILES_PER_TRIGGER = 1
 
@@ -231,3 +237,53 @@ def daily_orders_with_cutoff(
         .trigger(availableNow=True)
         .start(output)
     )
+
+
+def cumulative_sales_stream(
+    spark: SparkSession, fact_source: str, output: str, checkpoint: str, buckets: int = 64
+) -> StreamingQuery:
+    """Customer running totals kept correct as fact rows stream in, late purchases included.
+
+    Rows are kept in a copy partitioned by a hash bucket of the customer id (and by micro-batch,
+    so a replayed batch overwrites rather than duplicates). Each micro-batch then recomputes the
+    running totals of only the buckets it touched, from all rows stored for them, and replaces
+    those bucket partitions of the result. A late purchase therefore corrects every later total
+    of its customer, and the result always equals the batch build over the rows seen so far.
+    """
+    fact = stored_stream(spark, fact_source, SILVER_SCHEMAS["silver_orders"])
+    rows_path = f"{output}/_rows"
+    result_path = f"{output}/totals"
+    bucket = F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        keyed = batch.withColumn("bucket", bucket)
+        (
+            keyed.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(rows_path)
+        )
+        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = (
+            session.read.schema(_ROWS_SCHEMA)
+            .parquet(rows_path)
+            .where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+        )
+        totals = gold.cumulative_sales(stored.drop("batch_id")).withColumn("bucket", bucket)
+        (
+            totals.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(result_path)
+        )
+
+    return (
+        fact.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
+        .trigger(availableNow=True)
+        .start()
+    )
