@@ -56,10 +56,11 @@ class LayerStore:
     ) -> None:
         """Store ``df`` as ``layer.name``, replacing whatever was stored there before.
 
-        Partitioned tables are first hash-partitioned on the partition columns, so each task writes
-        whole months and each month folder gets few files instead of one per task.
+        Partitioned tables are first rebalanced on the partition columns: rows of one month are
+        clustered into few tasks, so a month folder gets few files rather than one per task, while
+        adaptive execution still splits a month too large for one task by size.
         """
-        writer_df = df.repartition(*partition_by) if partition_by else df
+        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
         writer = writer_df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -70,7 +71,7 @@ class LayerStore:
     ) -> None:
         """Replace only the partitions that ``df`` has rows for; other partitions stay."""
         (
-            df.repartition(*partition_by)
+            df.hint("rebalance", *partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
