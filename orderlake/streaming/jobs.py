@@ -8,11 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from orderlake.functions.columns import null_safe_key
 from orderlake.operators import current_state, gold, silver
 from orderlake.operators.bronze import bronze_orders
 from orderlake.schemas import MONTH_PARTITIONED, RAW_SCHEMAS, SILVER_SCHEMAS
 
-_KEYS_SCHEMA = "customer_state string, year int, month int, order_id string, batch_id int"
+_COUNTS_SCHEMA = "customer_state string, year int, month int, n long, batch_id int"
 
 _ROWS_SCHEMA = StructType(
     SILVER_SCHEMAS["silver_orders"].fields
@@ -126,60 +127,62 @@ def kpi_orders_per_state_stream(
 ) -> StreamingQuery:
     """Monthly distinct delivered orders per state kept current from the streamed fact table.
 
-    Streams cannot count distinct values directly, so each micro-batch keeps only the (state,
-    month, order) keys it has not stored before and adds their counts to the stored ones; the
-    key table doubles as the exact distinct set.
+    Streams cannot count distinct values directly. The state store keeps every (state, month,
+    order) key seen so far, so each micro-batch emits only keys new to it; their counts are added
+    to the stored counts, one small row per state and month. Counts are stored per micro-batch
+    version, so a replayed batch recomputes its version from the one before instead of adding
+    twice; the result is the latest version.
     """
     fact = stored_stream(spark, fact_source, SILVER_SCHEMAS["silver_orders"])
-    keys_path = f"{output}/_order_keys"
-    counts_path = f"{output}/counts"
+    new_keys = (
+        fact.select("order_id", "customer_id", "year", "month")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+        .where(F.col("order_id").isNotNull())
+        .select("customer_state", "year", "month", "order_id")
+        .dropDuplicates()
+    )
+    versions = f"{output}/_versions"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keys = (
-            batch.select("order_id", "customer_id", "year", "month")
-            .join(customers.select("customer_id", "customer_state"), "customer_id")
-            .where(F.col("order_id").isNotNull())
-            .select("customer_state", "year", "month", "order_id")
-            .distinct()
-            .withColumn("batch_id", F.lit(batch_id))
-        )
+        delta = batch.groupBy("customer_state", "year", "month").agg(F.count(F.lit(1)).alias("n"))
         try:
-            stored = session.read.schema(_KEYS_SCHEMA).parquet(keys_path)
-            # Keys written by an earlier, interrupted attempt of this batch do not count as seen.
-            seen = stored.where(F.col("batch_id") < batch_id)
-            new = keys.join(
-                seen,
-                (keys["order_id"] == seen["order_id"])
-                & keys["customer_state"].eqNullSafe(seen["customer_state"])
-                & keys["year"].eqNullSafe(seen["year"])
-                & keys["month"].eqNullSafe(seen["month"]),
-                "left_anti",
-            )
+            stored = session.read.schema(_COUNTS_SCHEMA).parquet(versions)
+            before = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            previous = stored.where(F.col("batch_id") == before).drop("batch_id") if before is not None else None
         except AnalysisException:
-            new = keys  # first batch: nothing stored yet
+            previous = None  # first batch: nothing stored yet
+        merged = delta if previous is None else previous.unionByName(delta)
+        grouped = (
+            merged.groupBy(
+                null_safe_key("customer_state").alias("__k"), "year", "month"
+            ).agg(F.first("customer_state").alias("customer_state"), F.sum("n").alias("n"))
+            .drop("__k")
+        )
         (
-            new.write.mode("overwrite")
+            grouped.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(keys_path)
+            .parquet(versions)
         )
-        all_keys = session.read.parquet(keys_path).where(F.col("batch_id") <= batch_id)
-        grouped = all_keys.groupBy("customer_state", "year", "month").agg(
-            F.count(F.lit(1)).alias("m")
-        )
-        gold._kpi_rows(grouped, gold.ORDERS_PER_STATE, "customer_state", F.col("m")).write.mode(
-            "overwrite"
-        ).parquet(counts_path)
 
     return (
-        fact.writeStream.option("checkpointLocation", checkpoint)
+        new_keys.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def latest_orders_per_state(spark: SparkSession, output: str) -> DataFrame:
+    """The current KPI rows of :func:`kpi_orders_per_state_stream`: its latest count version."""
+    stored = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{output}/_versions")
+    latest = stored.agg(F.max("batch_id")).first()[0]
+    counts = stored.where(F.col("batch_id") == latest)
+    return gold._kpi_rows(counts, gold.ORDERS_PER_STATE, "customer_state", F.col("n"))
+
+
 def latest_state_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
     """Merge arriving order rows by clean order id, keeping the most advanced snapshot.
 
