@@ -416,3 +416,19 @@ def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
         _products(spark, source_dir),
         silver.silver_order_reviews(_raw(spark, source_dir, "order_reviews")),
     )
+
+
+# Further analytics --------------------------------------------------------------------------
+
+
+def monthly_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_summary(_fact(spark, source_dir), _customers(spark, source_dir))
+
+
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.freight_share_by_category(_fact(spark, source_dir), _products(spark, source_dir))
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer times of the de-duplicated reviews, per score and survey month."""
+    return analytics.review_response_time(current_state.reviews_dedup(_raw(spark, source_dir, "order_reviews")))

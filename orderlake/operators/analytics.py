@@ -406,3 +406,89 @@ SELECT c.customer_state,
        CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders
 FROM fact f JOIN c ON f.customer_id = c.customer_id GROUP BY 1, 2
 """
+
+
+def monthly_revenue_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, items, revenue, freight, people served, order value.
+
+    Items and money come from the fact rows alone; people are counted through distinct
+    (customer record, person) pairs in a second aggregate, so duplicate customer rows never
+    multiply items.
+    """
+    money = fact.groupBy("year", "month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("items"),
+        _money_sum("price").alias("revenue"),
+        _money_sum("freight_value").alias("freight"),
+        (F.sum("total_price").cast("double") / F.count_distinct("order_id")).alias("mean_order_value"),
+    )
+    pairs = customers.select("customer_id", "customer_unique_id").distinct()
+    people = (
+        fact.select("customer_id", "year", "month")
+        .join(pairs, "customer_id")
+        .groupBy("year", "month")
+        .agg(F.count_distinct("customer_unique_id").alias("buyers"))
+    )
+    joined = money.join(
+        people.withColumnRenamed("year", "__y").withColumnRenamed("month", "__m"),
+        F.col("year").eqNullSafe(F.col("__y")) & F.col("month").eqNullSafe(F.col("__m")),
+        "left",
+    )
+    return joined.select(
+        "year", "month", "orders", "items", "revenue", "freight",
+        F.coalesce("buyers", F.lit(0)).alias("buyers"), "mean_order_value",
+    )
+
+
+def freight_share_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: items, revenue, freight and freight's share of what buyers paid."""
+    grouped = with_category(fact, products).groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("items"),
+        _money_sum("price").alias("revenue"),
+        _money_sum("freight_value").alias("freight"),
+        F.sum("total_price").cast("double").alias("__paid"),
+    )
+    return grouped.select(
+        "product_category_name", "items", "revenue", "freight",
+        F.when(F.col("__paid") != 0, F.col("freight").cast("double") / F.col("__paid")).alias("freight_share"),
+    )
+
+
+def review_response_time(reviews_current: DataFrame) -> DataFrame:
+    """Per score and month the survey was sent: reviews, answered ones, mean days to answer."""
+    days = F.datediff(F.to_date("review_answer_timestamp"), F.to_date("review_creation_date"))
+    return reviews_current.groupBy(
+        "review_score",
+        F.year("review_creation_date").alias("year"),
+        F.month("review_creation_date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_answer_timestamp").alias("answered"),
+        F.avg(days.cast("double")).alias("mean_days_to_answer"),
+    )
+
+
+MONTHLY_REVENUE_SUMMARY_SQL = f"""
+WITH fact AS ({SILVER_ORDERS_SQL}),
+p AS (SELECT DISTINCT customer_id, customer_unique_id FROM ({SILVER_CUSTOMERS_SQL})),
+money AS (SELECT year, month, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS items,
+                 CAST(sum(price) AS DECIMAL(38,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(38,2)) AS freight,
+                 CAST(sum(total_price) AS DOUBLE) / count(DISTINCT order_id) AS mean_order_value
+          FROM fact GROUP BY 1, 2),
+people AS (SELECT f.year, f.month, count(DISTINCT p.customer_unique_id) AS buyers
+           FROM fact f JOIN p ON f.customer_id = p.customer_id GROUP BY 1, 2)
+SELECT m.year, m.month, m.orders, m.items, m.revenue, m.freight,
+       CAST(coalesce(pe.buyers, 0) AS BIGINT) AS buyers, m.mean_order_value
+FROM money m LEFT JOIN people pe ON m.year IS NOT DISTINCT FROM pe.year AND m.month IS NOT DISTINCT FROM pe.month
+"""
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+WITH fact AS ({SILVER_ORDERS_SQL}), p AS ({SILVER_PRODUCTS_SQL}),
+g AS (SELECT p.product_category_name, CAST(count(*) AS BIGINT) AS items,
+             CAST(sum(f.price) AS DECIMAL(38,2)) AS revenue, CAST(sum(f.freight_value) AS DECIMAL(38,2)) AS freight,
+             CAST(sum(f.total_price) AS DOUBLE) AS paid
+      FROM fact f JOIN p ON f.product_id = p.product_id GROUP BY 1)
+SELECT product_category_name, items, revenue, freight,
+       CASE WHEN paid <> 0 THEN CAST(freight AS DOUBLE) / paid END AS freight_share
+FROM g
+"""

@@ -160,3 +160,13 @@ SELECT product_id, CAST(count(DISTINCT product_category_name) AS BIGINT) AS cate
        CAST(count(*) AS BIGINT) AS listings
 FROM p GROUP BY 1 HAVING count(DISTINCT product_category_name) >= 2
 """
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH d AS ({REVIEWS_DEDUP_SQL})
+SELECT review_score, CAST(year(review_creation_date) AS INTEGER) AS year,
+       CAST(month(review_creation_date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(review_answer_timestamp) AS BIGINT) AS answered,
+       avg(CAST(date_diff('day', CAST(review_creation_date AS DATE), CAST(review_answer_timestamp AS DATE)) AS DOUBLE))
+           AS mean_days_to_answer
+FROM d GROUP BY 1, 2, 3
+"""

@@ -62,6 +62,9 @@ CASES = {
     "delivery_time_distribution": analytics.DELIVERY_TIME_DISTRIBUTION_SQL,
     "state_flow_matrix": analytics.STATE_FLOW_MATRIX_SQL,
     "city_name_normalised_orders": analytics.CITY_NAME_NORMALISED_ORDERS_SQL,
+    "monthly_revenue_summary": analytics.MONTHLY_REVENUE_SUMMARY_SQL,
+    "freight_share_by_category": analytics.FREIGHT_SHARE_BY_CATEGORY_SQL,
+    "review_response_time": current_state.REVIEW_RESPONSE_TIME_SQL,
 }
 
 DIRS = ["sf0.001", "odd"]
