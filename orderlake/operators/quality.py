@@ -159,7 +159,7 @@ def placeholder_dates(raw_orders: DataFrame) -> DataFrame:
 
 
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference: child rows (and distinct values) whose clean value has no clean parent.
+    """Per foreign-key reference: child rows (and distinct values) whose clean value has no clean parent.
 
     Child values are first reduced to (value, rows) pairs, so the anti-join shuffles one row per
     distinct value and task rather than every child row.

@@ -127,3 +127,16 @@ def test_models_score_the_latest_month_and_held_out_orders(spark):
     risk = jobs.low_review_risk_model(spark, sf)
     probs = [r.p_low_score for r in risk.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    names = ["gold_kpi_summary", "gold_rolling_avg_delivery", "gold_cumulative_sales", "month_range_bucket"]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    for tz in ("UTC", "Asia/Tokyo", "America/Sao_Paulo"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            results[tz] = {n: sorted(map(str, getattr(jobs, n)(spark, small_dir).collect())) for n in names}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", old)
+    assert results["UTC"] == results["Asia/Tokyo"] == results["America/Sao_Paulo"]
