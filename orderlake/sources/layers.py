@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.schemas import conform
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "reports")
 
 
 def scratch_root(spark: SparkSession, purpose: str = "run") -> str:

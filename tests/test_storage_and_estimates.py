@@ -140,3 +140,21 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", old)
     assert results["UTC"] == results["Asia/Tokyo"] == results["America/Sao_Paulo"]
+
+
+def test_full_build_stores_layers_and_reports_and_reruns_cleanly(spark, small_dir):
+    from orderlake.plans.pipeline import build_all
+    from orderlake.sources import read_raw_tables
+
+    store = LayerStore(spark, scratch_root(spark, "test-build"))
+    raw = read_raw_tables(spark, small_dir)
+    first = build_all(store, raw)
+    counts = {(r.layer, r.table_name): r.row_count for r in first.table_counts.collect()}
+    second = build_all(store, raw)
+    assert counts == {(r.layer, r.table_name): r.row_count for r in second.table_counts.collect()}
+    assert len(counts) == 16
+    assert counts[("silver", "silver_orders")] == jobs.silver_orders_build(spark, small_dir).count()
+    direct = jobs.report_sales_by_category(spark, small_dir).collect()
+    assert second.report_sales_by_category.collect() == direct
+    kinds = {r.kpi_type: r.row_count for r in second.kpi_row_counts.collect()}
+    assert sum(kinds.values()) == counts[("gold", "gold_kpi_summary")]
