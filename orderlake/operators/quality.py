@@ -228,14 +228,22 @@ def drop_audit(bronze: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_status_summary(bronze: DataFrame) -> DataFrame:
-    """Order rows per normalised status, split by whether a delivery date exists."""
+    """Order rows per normalised status, split by whether a delivery date exists.
+
+    Rows are first counted per (status, clean id), then per status, so the distinct order count
+    needs no separate distinct-aggregation pass and a frequent status is pre-aggregated per task.
+    """
     status = F.lower(F.regexp_replace("order_status", r"^\s+|\s+$", ""))
     has_date = F.col("order_delivered_customer_date").isNotNull()
-    return bronze.groupBy(status.alias("status")).agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        F.count_distinct(strip_quotes("order_id")).alias("orders"),
-        F.count_if(has_date).cast("long").alias("with_delivery"),
-        F.count_if(~has_date).cast("long").alias("without_delivery"),
+    per_order = bronze.groupBy(status.alias("status"), strip_quotes("order_id").alias("order_id")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(has_date).alias("with_date"),
+    )
+    return per_order.groupBy("status").agg(
+        F.sum("rows").cast("long").alias("order_rows"),
+        F.count("order_id").alias("orders"),
+        F.sum("with_date").cast("long").alias("with_delivery"),
+        (F.sum("rows") - F.sum("with_date")).cast("long").alias("without_delivery"),
     )
 
 
