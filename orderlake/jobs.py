@@ -432,3 +432,18 @@ def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer times of the de-duplicated reviews, per score and survey month."""
     return analytics.review_response_time(current_state.reviews_dedup(_raw(spark, source_dir, "order_reviews")))
+
+
+def seller_state_delivery_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual against promised delivery days per seller state and customer state."""
+    return analytics.seller_state_delivery_gap(
+        _bronze(spark, source_dir),
+        _raw(spark, source_dir, "order_items"),
+        silver.silver_sellers(_raw(spark, source_dir, "sellers")),
+        _customers(spark, source_dir),
+    )
+
+
+def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items, revenue and freight share per category and price decile of the category."""
+    return analytics.category_price_bands(_fact(spark, source_dir), _products(spark, source_dir))

@@ -22,6 +22,7 @@ from orderlake.operators.silver import (
     SILVER_PRODUCTS_SQL,
     SILVER_SELLERS_SQL,
 )
+from orderlake.operators.windows import running_total
 
 
 def _money_sum(c: str) -> Column:
@@ -468,6 +469,115 @@ def review_response_time(reviews_current: DataFrame) -> DataFrame:
     )
 
 
+def seller_state_delivery_gap(
+    bronze: DataFrame, items: DataFrame, sellers: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per (seller state, customer state): delivered orders, actual and promised days, lateness.
+
+    Each delivered order with a usable promise (as in ``delivered_orders_with_lateness``) counts
+    once for every (seller state, customer state) pair it reaches through its items, so an order
+    shipped by two sellers of one state counts once there. Setting the mean actual days beside
+    the mean promised days separates long routes, which are promised long, from late sellers.
+    ``mean_gap_days`` is actual minus promised days; positive means late.
+    """
+    orders = (
+        bronze.select(
+            strip_quotes("order_id").alias("order_id"),
+            strip_quotes("customer_id").alias("customer_id"),
+            "order_purchase_timestamp",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+        )
+        .where(F.col("order_delivered_customer_date").isNotNull())
+        .distinct()
+    )
+    promised = F.to_date("order_estimated_delivery_date")
+    orders = orders.where(promised.isNotNull() & (promised != F.lit("1899-12-30").cast("date")))
+    # Distinct (order, seller) first: an order's item lines collapse before the dimension join.
+    order_sellers = (
+        items.select(
+            strip_quotes("order_id").alias("order_id"), strip_quotes("seller_id").alias("seller_id")
+        )
+        .distinct()
+        .join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    states = customers.select("customer_id", "customer_state").distinct()
+    purchased = F.to_date("order_purchase_timestamp")
+    delivered = F.to_date("order_delivered_customer_date")
+    late = delivered > promised
+    routed = orders.join(order_sellers, "order_id", "inner").join(states, "customer_id", "inner")
+    return routed.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(late).cast("long").alias("late_orders"),
+        (F.count_if(late) / F.count(F.lit(1))).cast("double").alias("late_share"),
+        F.avg(F.datediff(delivered, purchased).cast("double")).alias("mean_days"),
+        F.avg(F.datediff(promised, purchased).cast("double")).alias("mean_promised_days"),
+        F.avg(F.datediff(delivered, promised).cast("double")).alias("mean_gap_days"),
+    )
+
+
+def category_price_bands(fact: DataFrame, products: DataFrame, bands: int = 10) -> DataFrame:
+    """Items, price range, revenue, freight and mean freight share per category and price band.
+
+    An item's band within its category is ``floor(bands * below / n) + 1``, where ``below`` is the
+    number of the category's priced items that cost less and ``n`` the number of its priced
+    items; items of equal price always share a band. Items without a price form band NULL.
+
+    Items are first summed per (category, price), a partial aggregate, so the bands are found on
+    that small table and never by a window over all of a category's items. The running count of
+    cheaper items uses the bucketed running total, so even one category holding most items is
+    spread over its price ranges of width 10.
+    """
+    share = F.when(
+        F.col("total_price") != 0,
+        F.col("freight_value").cast("double") / F.col("total_price").cast("double"),
+    )
+    per_price = with_category(fact, products).groupBy("product_category_name", "price").agg(
+        F.count(F.lit(1)).alias("__items"),
+        F.count("price").alias("__priced"),
+        F.sum("price").alias("__revenue"),
+        F.sum("freight_value").alias("__freight"),
+        F.sum(share).alias("__share_sum"),
+        F.count(share).alias("__share_n"),
+    )
+    counted = running_total(
+        per_price,
+        key="product_category_name",
+        order_col="price",
+        value="__priced",
+        output="__upto",
+        bucket=F.floor(F.col("price") / 10),
+        output_type="bigint",
+    )
+    totals = per_price.groupBy("product_category_name").agg(F.sum("__priced").alias("__n"))
+    banded = counted.join(
+        totals.withColumnRenamed("product_category_name", "__cat"),
+        F.col("product_category_name").eqNullSafe(F.col("__cat")),
+        "inner",
+    ).withColumn(
+        "price_band",
+        F.when(
+            F.col("price").isNotNull(),
+            F.expr(f"((__upto - __priced) * {int(bands)}) div __n").cast("int") + 1,
+        ),
+    )
+    grouped = banded.groupBy("product_category_name", "price_band").agg(
+        F.sum("__items").alias("items"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("__revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("__freight").cast("decimal(38,2)").alias("freight"),
+        F.sum("__share_sum").alias("__share_sum"),
+        F.sum("__share_n").alias("__share_n"),
+    )
+    return grouped.select(
+        "product_category_name", "price_band", "items", "min_price", "max_price", "revenue", "freight",
+        F.when(F.col("__share_n") > 0, F.col("__share_sum") / F.col("__share_n")).alias("mean_freight_share"),
+    )
+
+
 MONTHLY_REVENUE_SUMMARY_SQL = f"""
 WITH fact AS ({SILVER_ORDERS_SQL}),
 p AS (SELECT DISTINCT customer_id, customer_unique_id FROM ({SILVER_CUSTOMERS_SQL})),
@@ -492,3 +602,47 @@ SELECT product_category_name, items, revenue, freight,
        CASE WHEN paid <> 0 THEN CAST(freight AS DOUBLE) / paid END AS freight_share
 FROM g
 """
+
+SELLER_STATE_DELIVERY_GAP_SQL = f"""
+WITH bronze AS ({BRONZE_ORDERS_SQL}),
+o AS (SELECT DISTINCT replace(order_id, '"', '') AS order_id, replace(customer_id, '"', '') AS customer_id,
+             order_purchase_timestamp, order_delivered_customer_date, order_estimated_delivery_date
+      FROM bronze WHERE order_delivered_customer_date IS NOT NULL),
+ok AS (SELECT * FROM o WHERE CAST(order_estimated_delivery_date AS DATE) IS NOT NULL
+                         AND CAST(order_estimated_delivery_date AS DATE) <> DATE '1899-12-30'),
+s AS ({SILVER_SELLERS_SQL}),
+os AS (SELECT DISTINCT replace(i.order_id, '"', '') AS order_id, s.seller_state
+       FROM order_items i JOIN s ON replace(i.seller_id, '"', '') = s.seller_id),
+c AS (SELECT DISTINCT customer_id, customer_state FROM ({SILVER_CUSTOMERS_SQL})),
+r AS (SELECT os.seller_state, c.customer_state,
+             CAST(ok.order_purchase_timestamp AS DATE) AS bought,
+             CAST(ok.order_delivered_customer_date AS DATE) AS arrived,
+             CAST(ok.order_estimated_delivery_date AS DATE) AS promised
+      FROM ok JOIN os ON ok.order_id = os.order_id JOIN c ON ok.customer_id = c.customer_id)
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE arrived > promised) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE arrived > promised) AS DOUBLE) / count(*) AS late_share,
+       avg(CAST(date_diff('day', bought, arrived) AS DOUBLE)) AS mean_days,
+       avg(CAST(date_diff('day', bought, promised) AS DOUBLE)) AS mean_promised_days,
+       avg(CAST(date_diff('day', promised, arrived) AS DOUBLE)) AS mean_gap_days
+FROM r GROUP BY 1, 2
+"""
+
+CATEGORY_PRICE_BANDS_SQL = f"""
+WITH fact AS ({SILVER_ORDERS_SQL}), p AS ({SILVER_PRODUCTS_SQL}),
+f AS (SELECT p.product_category_name, f.price, f.freight_value,
+             CASE WHEN f.total_price <> 0 THEN CAST(f.freight_value AS DOUBLE) / CAST(f.total_price AS DOUBLE) END AS share
+      FROM fact f JOIN p ON f.product_id = p.product_id),
+b AS (SELECT *,
+             CASE WHEN price IS NOT NULL THEN CAST(
+                 (10 * (count(price) OVER (PARTITION BY product_category_name ORDER BY price
+                                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                        - count(price) OVER (PARTITION BY product_category_name, price)))
+                 // count(price) OVER (PARTITION BY product_category_name) + 1 AS INTEGER) END AS price_band
+      FROM f)
+SELECT product_category_name, price_band, CAST(count(*) AS BIGINT) AS items,
+       min(price) AS min_price, max(price) AS max_price,
+       CAST(sum(price) AS DECIMAL(38,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(38,2)) AS freight,
+       avg(share) AS mean_freight_share
+FROM b GROUP BY 1, 2
+"""

@@ -65,6 +65,8 @@ CASES = {
     "monthly_revenue_summary": analytics.MONTHLY_REVENUE_SUMMARY_SQL,
     "freight_share_by_category": analytics.FREIGHT_SHARE_BY_CATEGORY_SQL,
     "review_response_time": current_state.REVIEW_RESPONSE_TIME_SQL,
+    "seller_state_delivery_gap": analytics.SELLER_STATE_DELIVERY_GAP_SQL,
+    "category_price_bands": analytics.CATEGORY_PRICE_BANDS_SQL,
 }
 
 DIRS = ["sf0.001", "odd"]
