@@ -28,8 +28,10 @@ PATTERNS = {
 }
 #: What a text must hold for a pattern to match anywhere.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+#: White space, spelled out: the pattern below is many times faster so than with its short form.
+SPACE = r" \t\n\x0B\f\r"
 #: A word with a digit or an at sign: what else may be an identifier.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+CANDIDATE = rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
 
 PART_UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 VALID_IP = rf"^{PART_UP_TO_255}(?:\.{PART_UP_TO_255}){{3}}$"
