@@ -266,23 +266,35 @@ def of_kind(kind: str) -> Callable[[Column], Column]:
     return lambda s: s["kind"] == kind
 
 
+def apart(spans: Column) -> Column:
+    """Join spans that overlap, whatever their kind, and sort them; the first kind stays."""
+    placed = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+
+    def extend(done: Column, s: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(
+            last["start"].alias("start"),
+            F.greatest(last["end"], s["end"]).alias("end"),
+            last["kind"].alias("kind"),
+        )
+        before = F.slice(done, 1, F.size(done) - 1)
+        return F.when(s["start"] < last["end"], F.array_append(before, longer)).otherwise(
+            F.array_append(done, s)
+        )
+
+    return F.aggregate(placed, F.slice(placed, 1, 1), extend)
+
+
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span (kind, start, end; sorted, not overlapping) replaced by its kind."""
-
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.concat(done["parts"], F.array(between, F.concat(F.lit("<"), s["kind"], F.lit(">"))))
-        return F.struct(s["end"].alias("at"), parts.alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    return F.aggregate(
-        spans,
-        start,
-        step,
-        lambda done: F.concat(
-            F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))
-        ),
+    """``text`` with each span of :func:`apart` replaced by its kind; null stays null."""
+    before = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    after = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+    kinds = F.concat(F.transform(spans, lambda s: F.concat(F.lit("<"), s["kind"], F.lit(">"))), F.array(F.lit("")))
+    pieces = F.transform(
+        F.arrays_zip(before.alias("from"), after.alias("to"), kinds.alias("kind")),
+        lambda p: F.concat(F.substring(text, p["from"] + 1, p["to"] - p["from"]), p["kind"]),
     )
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(pieces, ""))
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
