@@ -214,7 +214,8 @@ def similar_classes(
     )
     texts = (
         docs.select("doc_id", "text")
-        .join(members, F.col("doc_id") == F.col("node"))
+        # Members grow with the documents, so they aren't broadcast, not even while they are few.
+        .join(members.hint("merge"), F.col("doc_id") == F.col("node"))
         .join(classes.select(F.col("class_id").alias("doc_id"), "set_id", "signature"), "doc_id")
         .select("doc_id", "component", "blocks", "side", "set_id", "signature", "text")
     )
