@@ -27,7 +27,7 @@ BLOCK_ROWS = 20_000
 
 #: Bytes that a task gathers before it hands rows on.
 BATCH_BYTES = 4_000_000
-SAMPLE_NAMES = ["bucket", "strings", "doc_id", "place"]
+SAMPLE_NAMES = ["bucket", "strings", "doc_id", "place", "known"]
 KEPT_NAMES = ["doc_id", "n_bytes", "removed", "kept"]
 
 FACTOR = 0x5851F42D4C957F2D
@@ -86,8 +86,22 @@ def samples(text: np.ndarray, powers: Powers, length: int) -> tuple[np.ndarray,
     return grams[at] >> np.uint64(16), mixed(whole + shape * LETTERS[7]) >> np.uint64(24), at, first, count
 
 
+def known_repeats(columns: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Samples of some documents as rows; those with an equal earlier one among them are ``known``.
+
+    Known ones need no comparison with others, so they get a bucket of their own. A string that a third
+    of all documents hold thus reaches its bucket once from each batch, not once from each place.
+    """
+    bucket, strings, ids, place = map(np.concatenate, columns)
+    order = np.lexsort([place, ids, strings, bucket])
+    known = np.zeros(len(order), bool)
+    known[order[1:]] = (np.diff(bucket[order]) == 0) & (np.diff(strings[order]) == 0)
+    own = mixed((ids * 1_000_003 + place).astype(np.uint64)).astype(np.int64) | np.int64(-(1 << 63))
+    return pa.record_batch([np.where(known, own, bucket), strings, ids, place, known], SAMPLE_NAMES)
+
+
 def cover_samples(docs: DataFrame, length: int) -> DataFrame:
-    """``bucket``, ``strings`` (hashes), ``doc_id`` and ``place`` of every sample.
+    """``bucket``, ``strings`` (hashes), ``doc_id``, ``place`` and ``known`` of every sample.
 
     ``place`` packs the first string's start, the number of strings and the sample's distance from the
     start, seven bits each for the last two.
@@ -107,14 +121,14 @@ def cover_samples(docs: DataFrame, length: int) -> DataFrame:
                     column.append(values.astype(np.int64))
                 waiting += len(at)
                 if waiting > 100_000:
-                    yield pa.record_batch([np.concatenate(c) for c in columns], SAMPLE_NAMES)
+                    yield known_repeats(columns)
                     columns, waiting = [[], [], [], []], 0
             if waiting:
-                yield pa.record_batch([np.concatenate(c) for c in columns], SAMPLE_NAMES)
+                yield known_repeats(columns)
 
     long_enough = docs.where("doc_id is not null").where(F.octet_length("text") >= length)
     return long_enough.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        sample, "bucket bigint, strings bigint, doc_id bigint, place bigint"
+        sample, "bucket bigint, strings bigint, doc_id bigint, place bigint, known boolean"
     )
 
 
@@ -179,8 +193,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = stored(
         seen.select("*", turn.alias("turn"))
         .select("*", (low != high).alias("differ"))
-        .where("turn > 1 or differ")
-        .select("bucket", "doc_id", "place", (F.col("turn") > 1).alias("again")),
+        .where("known or turn > 1 or differ")
+        .select("bucket", "doc_id", "place", F.expr("known or turn > 1").alias("again")),
         "shared-samples",
     )
     again = shared.where("again").select(
