@@ -10,14 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words a worker keeps with their ids; the cache starts afresh beyond it, so memory stays bounded.
-CACHE_WORDS = 1_000_000
+#: Words a worker keeps with their ids; beyond it, only those of the texts at hand stay.
+CACHE_WORDS = 500_000
 #: Longer words are encoded each time rather than kept.
 CACHE_WORD_CHARS = 64
 #: What the last piece of a word ends with in the vocabulary.
 WORD_END = "</w>"
 #: Texts are encoded together up to about this many bytes; a longer text goes alone.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 
 def default_tokenizer() -> str:
@@ -83,8 +83,7 @@ class WordEncoder:
             tails.append(tail)
         new = list({w for w in (*stems, ".", ",", "") if w not in self.known})
         if len(self.known) + len(new) > CACHE_WORDS:
-            self.known = {}
-            new = list({*stems, ".", ",", ""})
+            self.known = {w: self.known[w] for w in {*stems, ".", ",", ""}.difference(new)}
         self.known.update(zip(new, self.encode_new(new), strict=True))
         known = self.known
         found = [known[w] + known[t] if t else known[w] for w, t in zip(stems, tails, strict=True)]
