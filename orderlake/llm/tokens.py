@@ -34,6 +34,8 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         end = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
         yield start, texts.slice(start, end - start)
         start = end
+    # Workers stay for later tasks; without this they would keep the memory of their largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 class WordEncoder:
