@@ -448,10 +448,14 @@ def freight_share_by_category(fact: DataFrame, products: DataFrame) -> DataFrame
         _money_sum("price").alias("revenue"),
         _money_sum("freight_value").alias("freight"),
         F.sum("total_price").cast("double").alias("__paid"),
+        # Freight of an item without a price has no place in a share of what was paid.
+        F.sum(F.when(F.col("total_price").isNotNull(), F.col("freight_value")))
+        .cast("double")
+        .alias("__paid_freight"),
     )
     return grouped.select(
         "product_category_name", "items", "revenue", "freight",
-        F.when(F.col("__paid") != 0, F.col("freight").cast("double") / F.col("__paid")).alias("freight_share"),
+        F.when(F.col("__paid") != 0, F.col("__paid_freight") / F.col("__paid")).alias("freight_share"),
     )
 
 
@@ -596,10 +600,11 @@ FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
 WITH fact AS ({SILVER_ORDERS_SQL}), p AS ({SILVER_PRODUCTS_SQL}),
 g AS (SELECT p.product_category_name, CAST(count(*) AS BIGINT) AS items,
              CAST(sum(f.price) AS DECIMAL(38,2)) AS revenue, CAST(sum(f.freight_value) AS DECIMAL(38,2)) AS freight,
-             CAST(sum(f.total_price) AS DOUBLE) AS paid
+             CAST(sum(f.total_price) AS DOUBLE) AS paid,
+             CAST(sum(f.freight_value) FILTER (WHERE f.total_price IS NOT NULL) AS DOUBLE) AS paid_freight
       FROM fact f JOIN p ON f.product_id = p.product_id GROUP BY 1)
 SELECT product_category_name, items, revenue, freight,
-       CASE WHEN paid <> 0 THEN CAST(freight AS DOUBLE) / paid END AS freight_share
+       CASE WHEN paid <> 0 THEN paid_freight / paid END AS freight_share
 FROM g
 """
 

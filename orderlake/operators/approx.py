@@ -1,13 +1,12 @@
 """Sketch-based estimates and reproducible samples for dashboards over very large inputs.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
-Greenwald-Khanna summary (``percentile_approx``); both are mergeable aggregates, so they run with
-map-side partial aggregation and a fixed-size buffer per group, whatever the group's size.
+Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), a mergeable aggregate with a
+fixed-size buffer per group. Quantiles of day counts come from the number of items per value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.analytics import with_person
@@ -16,8 +15,8 @@ from orderlake.operators.gold import with_category
 # Relative standard deviation of the HyperLogLog++ sketches: at 1% the stated 5% error bound is
 # five standard deviations away.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile summaries: rank error of about 1/10000 of the group size.
-QUANTILE_ACCURACY = 10000
+#: Allowed distance from a quantile's rank, as a share of the items.
+RANK_ERROR = 0.01
 
 
 def approx_orders_per_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -43,12 +42,31 @@ def approx_distinct_buyers_per_seller(fact: DataFrame, customers: DataFrame) ->
 
 
 def approx_delivery_quantiles_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact item count and approximate median and 90th percentile of delivery days per category."""
-    rows = with_category(fact, products).where(F.col("delivery_time_days").isNotNull())
-    return rows.groupBy("product_category_name").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.percentile_approx("delivery_time_days", 0.5, QUANTILE_ACCURACY).cast("int").alias("p50"),
-        F.percentile_approx("delivery_time_days", 0.9, QUANTILE_ACCURACY).cast("int").alias("p90"),
+    """Item count, median and 90th percentile of delivery days per category.
+
+    Items are first counted per category and number of days, a small table however many items there
+    are. A quantile is the value whose lowest rank comes nearest to the wanted rank if it is within the
+    allowed error, and otherwise, where long ties leave no such value, the one that holds the rank.
+    """
+    days = (
+        with_category(fact, products)
+        .where(F.col("delivery_time_days").isNotNull())
+        .groupBy("product_category_name", F.col("delivery_time_days").cast("int").alias("days"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    category = Window.partitionBy("product_category_name")
+    ranked = days.withColumn("items", F.sum("n").over(category)).withColumn(
+        "last", F.sum("n").over(category.orderBy("days"))
+    )
+
+    def quantile(q: float) -> Column:
+        wanted = q * F.col("items")
+        off = F.abs(F.col("last") - F.col("n") + 1 - wanted)
+        near = F.min_by("days", F.when(off <= RANK_ERROR * F.col("items") + 1, F.struct(off, "days")))
+        return F.coalesce(near, F.min(F.when(F.col("last") >= wanted, F.col("days"))))
+
+    return ranked.groupBy("product_category_name").agg(
+        F.max("items").alias("items"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90")
     )
 
 

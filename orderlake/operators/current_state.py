@@ -1,7 +1,7 @@
 """One current row per key: latest order snapshot, de-duplicated reviews and customers.
 
 Each choice is a ``max`` (or ``min``) over a struct whose leading fields encode the choice rule, so
-it runs as a hash aggregate with map-side partial aggregation: a key repeated many times costs one
+it is an aggregate with map-side partial aggregation: a key repeated many times costs one
 partial row per task, and no window has to hold a whole key.
 """
 

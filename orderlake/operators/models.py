@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -66,12 +66,12 @@ def delivery_days_model(
     train = rows.where(F.col("__m") < latest)
     score = rows.where(F.col("__m") == latest)
     stages = _encoded(["seller_id", "seller_state", "customer_state", "product_category_name"], ["price", "freight"])
-    model = Pipeline(stages=stages + [LinearRegression(regParam=0.1, elasticNetParam=0.0)]).fit(train)
+    model = Pipeline(stages=stages + [LinearRegression(regParam=0.1, elasticNetParam=0.0, solver="l-bfgs")]).fit(train)
     return (
         model.transform(score)
         .groupBy("order_id", "year", "month")
         .agg(
-            F.first("label").cast("int").alias("actual_days"),
+            F.max("label").cast("int").alias("actual_days"),
             F.avg("prediction").alias("predicted_days"),
         )
     )
@@ -82,14 +82,19 @@ def low_review_risk_model(
 ) -> DataFrame:
     """Fit the chance that a delivered order gets a score of 1 or 2; score held-out orders.
 
-    Features per order: whether and by how many days it was late, its first seller and its
-    first category. The label is whether any of its reviews scored 1 or 2. Orders are split by a
+    Features per order: whether and by how many days it was late, all its sellers
+    and categories. The label is whether any of its reviews scored 1 or 2. Orders are split by a
     seeded hash of the order id; the result lists the held-out orders with label and probability.
     """
     per_order = (
         with_category(fact, products)
         .groupBy("order_id")
-        .agg(F.min("seller_id").alias("seller_id"), F.min("product_category_name").alias("category"))
+        .agg(
+            F.concat(
+                F.collect_set(F.concat(F.lit("seller "), _label("seller_id"))),
+                F.collect_set(F.concat(F.lit("category "), _label("product_category_name"))),
+            ).alias("parts")
+        )
     )
     labels = (
         reviews.where(F.col("review_score").isNotNull())
@@ -109,13 +114,15 @@ def low_review_risk_model(
         .agg(F.max("late").alias("late"), F.max("days_late").alias("days_late"))
         .join(per_order, "order_id")
         .join(labels, "order_id")
-        .select("order_id", "late", "days_late",
-                _label("seller_id").alias("seller_id"), _label("category").alias("category"), "label")
+        .select("order_id", "late", "days_late", "parts", "label")
     )
     u = (F.xxhash64(F.lit(seed), F.col("order_id")).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
     train = rows.where(u >= holdout)
     test = rows.where(u < holdout)
-    stages = _encoded(["seller_id", "category"], ["late", "days_late"])
+    stages = [
+        HashingTF(inputCol="parts", outputCol="hashed", binary=True),
+        VectorAssembler(inputCols=["hashed", "late", "days_late"], outputCol="features"),
+    ]
     model = Pipeline(stages=stages + [LogisticRegression(regParam=0.01, maxIter=50)]).fit(train)
     return model.transform(test).select(
         "order_id",

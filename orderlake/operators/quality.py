@@ -133,7 +133,7 @@ def quoted_values(tables: dict[str, DataFrame]) -> DataFrame:
 def placeholder_dates(raw_orders: DataFrame) -> DataFrame:
     """Per order timestamp: placeholder values, NULLs before and NULLs after the repair.
 
-    One aggregate over the raw table; "after" applies the bronze repair to the same rows.
+    One aggregate over the raw table for each timestamp; "after" applies the bronze repair.
     """
     placeholder = F.lit(PLACEHOLDER_DATE).cast("timestamp_ntz")
 

@@ -72,9 +72,13 @@ def running_total(
     summed = marked_rows.unionByName(carry_rows).withColumn(
         "__running", F.sum(_CARRY).over(frame)
     )
+    total = F.col("__running")
+    # A total too large for the type is an error in every session, also where casts give NULL.
+    fits = total.isNull() | total.try_cast(output_type).isNotNull()
+    too_large = F.raise_error(F.concat(F.lit(f"{output} is too large: "), total.cast("string")))
     return (
         summed.where(~F.col(_IS_CARRY))
-        .withColumn(output, F.col("__running").cast(output_type))
+        .withColumn(output, F.when(fits, total.try_cast(output_type)).otherwise(too_large))
         .drop(_BUCKET, _CARRY, _IS_CARRY, "__running")
     )
 

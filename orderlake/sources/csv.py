@@ -34,6 +34,8 @@ def read_csv_export(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        # With pruning, a malformed line would pass wherever not all columns are read.
+        .option("columnPruning", False)
         .option("enforceSchema", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)

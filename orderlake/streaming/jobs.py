@@ -20,22 +20,22 @@ _ROWS_SCHEMA = StructType(
     + [StructField("bucket", IntegerType()), StructField("batch_id", IntegerType())]
 )
 
-# One arriving file per micro-batch keeps batches small and ordered like the files.
-FILES_PER_TRIGGER = 1
 
-
-def arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def arriving(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The files of raw ``table`` arriving in ``folder``, read as a stream with its schema."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(folder)
-    )
+    return stored_stream(spark, folder, RAW_SCHEMAS[table], files_per_batch)
 
 
-def stored_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The committed output of another streaming job, read as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(folder)
+def stored_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files under ``folder`` as a stream; a micro-batch takes all new ones unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -150,7 +150,9 @@ def kpi_orders_per_state_stream(
             stored = session.read.schema(_COUNTS_SCHEMA).parquet(versions)
             before = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
             previous = stored.where(F.col("batch_id") == before).drop("batch_id") if before is not None else None
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             previous = None  # first batch: nothing stored yet
         merged = delta if previous is None else previous.unionByName(delta)
         grouped = (

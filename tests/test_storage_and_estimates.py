@@ -88,10 +88,12 @@ def test_quantiles_are_observed_values_near_their_rank(spark):
         g = got[r.product_category_name]
         assert g.items == len(values)
         for q, p in ((0.5, g.p50), (0.9, g.p90)):
-            rank = values.index(p) + 1
-            assert abs(rank - q * len(values)) <= 0.01 * len(values) + 1 or (
-                values.count(p) > 1 and rank <= q * len(values) + 1 <= rank + values.count(p)
-            )
+            allowed = 0.01 * len(values) + 1
+            off = {v: abs(values.index(v) + 1 - q * len(values)) for v in set(values)}
+            if min(off.values()) <= allowed:
+                assert off[p] <= allowed
+            else:  # long ties leave no such value
+                assert p == values[max(0, math.ceil(q * len(values)) - 1)]
 
 
 def test_sample_is_reproducible_whole_orders_and_near_one_percent(spark):
