@@ -165,7 +165,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``length`` is from 1 to ``capacity``. Each sequence is filled without gaps from offset 0. The
     columns ``sequence_id`` and ``offset`` are replaced if ``pieces`` has them.
     """
-    kept = pieces.drop("sequence_id", "offset")
+    # Stored before they are numbered: otherwise each task would hold a second Python worker.
+    kept = stored(pieces.drop("sequence_id", "offset"), "packing-encoded")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Number the rows of each length within this task; the stored output fixes the numbers."""
