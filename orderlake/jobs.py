@@ -2,7 +2,8 @@
 
 ``source_dir`` holds the seven raw tables as ``<name>.parquet``. Jobs that store tables write them
 under a fresh folder below the session's shared ``spark.checkpoint.dir`` and return what they
-stored, read back.
+stored, read back. Jobs that go over the delivered items more than once store them first
+(:func:`silver_orders_build`), so orders and items are read and joined once.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _kpi(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = _fact(spark, source_dir)
+    fact = silver_orders_build(spark, source_dir)
     return gold.kpi_summary(fact, _products(spark, source_dir), _customers(spark, source_dir))
 
 
@@ -98,14 +99,14 @@ def silver_order_reviews_build(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def gold_cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = gold.cumulative_sales(_fact(spark, source_dir))
+    df = gold.cumulative_sales(silver_orders_build(spark, source_dir))
     return _stored(
         spark, df, "gold", "gold_cumulative_sales", GOLD_SCHEMAS["gold_cumulative_sales"], MONTH_PARTITIONED
     )
 
 
 def gold_rolling_avg_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = gold.rolling_avg_delivery(_fact(spark, source_dir), _products(spark, source_dir))
+    df = gold.rolling_avg_delivery(silver_orders_build(spark, source_dir), _products(spark, source_dir))
     return _stored(
         spark,
         df,
@@ -124,13 +125,13 @@ def gold_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cumulative_sales_month_carry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running customer spend computed per customer and purchase month, earlier months carried in."""
-    return gold.cumulative_sales(_fact(spark, source_dir), bucket=gold.month_bucket())
+    return gold.cumulative_sales(silver_orders_build(spark, source_dir), bucket=gold.month_bucket())
 
 
 def rolling_delivery_month_carry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category moving mean computed per category and purchase month, last rows carried in."""
     return gold.rolling_avg_delivery(
-        _fact(spark, source_dir), _products(spark, source_dir), bucket=gold.month_bucket()
+        silver_orders_build(spark, source_dir), _products(spark, source_dir), bucket=gold.month_bucket()
     )
 
 
@@ -151,7 +152,10 @@ def kpi_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.category_monthly_growth(kpi_sales_per_category(spark, source_dir))
+    kpi = kpi_sales_per_category(spark, source_dir)
+    return gold.category_monthly_growth(
+        _stored(spark, kpi, "gold", "category_sales", GOLD_SCHEMAS["gold_kpi_summary"])
+    )
 
 
 # Reports ------------------------------------------------------------------------------------
@@ -178,7 +182,8 @@ def report_top10_states(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_seller_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.seller_volume(report_delivery_by_seller(spark, source_dir), _fact(spark, source_dir))
+    fact = silver_orders_build(spark, source_dir)
+    return reports.seller_volume(reports.report_delivery_by_seller(gold.kpi_avg_delivery_per_seller(fact)), fact)
 
 
 def report_top10_slowest_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -422,7 +427,7 @@ def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.monthly_revenue_summary(_fact(spark, source_dir), _customers(spark, source_dir))
+    return analytics.monthly_revenue_summary(silver_orders_build(spark, source_dir), _customers(spark, source_dir))
 
 
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,4 +451,4 @@ def seller_state_delivery_gap(spark: SparkSession, source_dir: str) -> DataFrame
 
 def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items, revenue and freight share per category and price decile of the category."""
-    return analytics.category_price_bands(_fact(spark, source_dir), _products(spark, source_dir))
+    return analytics.category_price_bands(silver_orders_build(spark, source_dir), _products(spark, source_dir))

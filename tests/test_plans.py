@@ -6,6 +6,7 @@ import io
 import pytest
 
 from orderlake import jobs
+from orderlake.sources.layers import LayerStore
 
 JOBS = [
     "silver_orders_build",
@@ -40,3 +41,34 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.kpi_sales_per_category(spark, small_dir))
     assert "order_status" not in plan.split("ReadSchema")[1].split("\n")[0]
     assert "product_weight_g" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "kpi_row_counts",
+        "category_price_bands",
+        "monthly_revenue_summary",
+        "cumulative_sales_month_carry",
+        "rolling_delivery_month_carry",
+        "dq_seller_volume",
+        "report_top10_slowest_sellers",
+        "category_monthly_growth",
+        "gold_kpi_summary",
+        "gold_cumulative_sales",
+        "gold_rolling_avg_delivery",
+    ],
+)
+def test_orders_and_items_are_read_once(spark, small_dir, monkeypatch, name):
+    plans = []
+    write = LayerStore.write
+
+    def noted(store, df, *args, **kwargs):
+        plans.append(_plan(df))
+        write(store, df, *args, **kwargs)
+
+    monkeypatch.setattr(LayerStore, "write", noted)
+    plans.append(_plan(getattr(jobs, name)(spark, small_dir)))
+    for table in ("shop_orders", "order_items"):
+        scans = [line for plan in plans for line in plan.split("\n") if "Location" in line and f"{table}.parquet" in line]
+        assert len(scans) == 1, table
