@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import analytics, approx, current_state, gold, models, quality, reports, silver
 from orderlake.operators.bronze import bronze_orders, month_folder_counts
 from orderlake.functions.columns import month_range_number
-from orderlake.plans import pipeline
+from orderlake.plans import current_orders, pipeline
 from orderlake.schemas import BRONZE_ORDERS, GOLD_SCHEMAS, MONTH_PARTITIONED, SILVER_SCHEMAS
 from orderlake.sources.layers import LayerStore, scratch_root
 from orderlake.sources.tables import read_raw_table, read_raw_tables
@@ -253,12 +253,14 @@ def month_range_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
 # Current state and de-duplication -----------------------------------------------------------
 
 
-def orders_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current row per clean order id, stored as the current-state orders table."""
-    df = current_state.latest_order_state(current_state.clean_order_rows(_raw(spark, source_dir, "shop_orders")))
-    store = _store(spark, "orders_latest_state")
-    store.write(df, "silver", "orders_current")
-    return store.read("silver", "orders_current")
+def orders_latest_state(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """One current row per clean order id, merged into the current-state orders table.
+
+    ``table`` is the table's folder; orders that it already holds are kept. By default a new one is made.
+    """
+    table = table or _store(spark, "orders_latest_state").path("silver", "orders_current")
+    current_orders.merge_orders(spark, table, _raw(spark, source_dir, "shop_orders"))
+    return current_orders.read_current_orders(spark, table)
 
 
 def reviews_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

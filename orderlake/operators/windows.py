@@ -26,6 +26,13 @@ _POS = "__pos"
 _N = "__n"
 
 
+def checked_total(total: Column, name: str, output_type: str = "decimal(10,2)") -> Column:
+    """``total`` in its output type; one too large is an error in every session, also where casts give NULL."""
+    fits = total.isNull() | total.try_cast(output_type).isNotNull()
+    too_large = F.raise_error(F.concat(F.lit(f"{name} is too large: "), total.cast("string")))
+    return F.when(fits, total.try_cast(output_type)).otherwise(too_large)
+
+
 def running_total(
     df: DataFrame,
     key: str,
@@ -72,13 +79,9 @@ def running_total(
     summed = marked_rows.unionByName(carry_rows).withColumn(
         "__running", F.sum(_CARRY).over(frame)
     )
-    total = F.col("__running")
-    # A total too large for the type is an error in every session, also where casts give NULL.
-    fits = total.isNull() | total.try_cast(output_type).isNotNull()
-    too_large = F.raise_error(F.concat(F.lit(f"{output} is too large: "), total.cast("string")))
     return (
         summed.where(~F.col(_IS_CARRY))
-        .withColumn(output, F.when(fits, total.try_cast(output_type)).otherwise(too_large))
+        .withColumn(output, checked_total(F.col("__running"), output, output_type))
         .drop(_BUCKET, _CARRY, _IS_CARRY, "__running")
     )
 

@@ -1,20 +1,25 @@
 """The layer store: tables kept as Parquet under ``<root>/<layer>/<name>``.
 
 Writes replace a table rather than appending, so running a job again never doubles its rows. A
-table written with month partitioning can be replaced one month at a time.
+table laid out by month can be replaced one month at a time.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.schemas import conform
 
 LAYERS = ("bronze", "silver", "gold", "reports")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def scratch_root(spark: SparkSession, purpose: str = "run") -> str:
@@ -35,6 +40,21 @@ def scratch_root(spark: SparkSession, purpose: str = "run") -> str:
     return f"{base.rstrip('/')}/orderlake-{purpose}-{uuid.uuid4().hex}"
 
 
+def in_partition(partition: dict[str, int | None]) -> Column:
+    """Whether a row has exactly these partition values, NULL included."""
+    return reduce(and_, [F.col(c).isNull() if v is None else F.col(c) == v for c, v in partition.items()])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows stored under ``path``, or none where nothing has been stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class LayerStore:
     """Named tables of the bronze, silver and gold layers under one root folder."""
 
@@ -66,17 +86,14 @@ class LayerStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
 
-    def replace_partitions(
-        self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...]
-    ) -> None:
-        """Replace only the partitions that ``df`` has rows for; other partitions stay."""
-        (
-            df.hint("rebalance", *partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(layer, name))
-        )
+    def replace_partition(self, df: DataFrame, layer: str, name: str, partition: dict[str, int | None]) -> None:
+        """Replace one partition by the rows of ``df`` that belong to it; other partitions stay.
+
+        Where ``df`` has no such rows, the partition is empty afterwards.
+        """
+        folder = "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in partition.items())
+        rows = df.where(in_partition(partition)).drop(*partition)
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self.path(layer, name)}/{folder}")
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         """Scan ``layer.name``; with ``schema``, restore its column order and types.

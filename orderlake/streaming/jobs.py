@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderlake.functions.columns import null_safe_key
-from orderlake.operators import current_state, gold, silver
+from orderlake.operators import gold, silver
 from orderlake.operators.bronze import bronze_orders
+from orderlake.plans import current_orders
 from orderlake.schemas import MONTH_PARTITIONED, RAW_SCHEMAS, SILVER_SCHEMAS
+from orderlake.sources.layers import read_or_empty
 
 _COUNTS_SCHEMA = "customer_state string, year int, month int, n long, batch_id int"
 
@@ -146,15 +147,9 @@ def kpi_orders_per_state_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         delta = batch.groupBy("customer_state", "year", "month").agg(F.count(F.lit(1)).alias("n"))
-        try:
-            stored = session.read.schema(_COUNTS_SCHEMA).parquet(versions)
-            before = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            previous = stored.where(F.col("batch_id") == before).drop("batch_id") if before is not None else None
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            previous = None  # first batch: nothing stored yet
-        merged = delta if previous is None else previous.unionByName(delta)
+        stored = read_or_empty(session, versions, _COUNTS_SCHEMA)
+        before = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        merged = stored.where(F.col("batch_id") == before).drop("batch_id").unionByName(delta)
         grouped = (
             merged.groupBy(
                 null_safe_key("customer_state").alias("__k"), "year", "month"
@@ -185,21 +180,20 @@ def latest_orders_per_state(spark: SparkSession, output: str) -> DataFrame:
     return gold._kpi_rows(counts, gold.ORDERS_PER_STATE, "customer_state", F.col("n"))
 
 
-def latest_state_stream(spark: SparkSession, source: str, output: str, checkpoint: str) -> StreamingQuery:
-    """Merge arriving order rows by clean order id, keeping the most advanced snapshot.
+def latest_state_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> StreamingQuery:
+    """Merge arriving order rows into the current-state orders table under ``table``.
 
-    The choice is a ``max`` over the lifecycle rank, an associative merge kept in the state
-    store per order id, so an older snapshot arriving later never replaces a newer one.
+    Each micro-batch is one merge and rewrites only the buckets of its orders; a replayed micro-batch repeats
+    its merge. An older snapshot arriving later never replaces a newer one.
     """
-    rows = current_state.clean_order_rows(arriving(spark, source, "shop_orders"))
-    best = rows.groupBy("order_id").agg(F.max(current_state.lifecycle_rank(rows)).alias("best"))
-    current = best.select(
-        *[F.col(f"best.row.{c}").alias(c) for c in current_state.ORDER_COLUMNS]
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        current_orders.merge_orders(batch.sparkSession, table, batch, merge=batch_id)
+
     return (
-        current.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(output))
+        arriving(spark, source, "shop_orders")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
