@@ -49,7 +49,7 @@ def _store(spark: SparkSession, purpose: str) -> LayerStore:
     return LayerStore(spark, scratch_root(spark, purpose))
 
 
-def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str, schema, partition_by=()):
+def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str, schema=None, partition_by=()):
     store = _store(spark, name)
     store.write(df, layer, name, partition_by)
     return store.read(layer, name, schema)
@@ -407,22 +407,24 @@ def end_to_end_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted against actual delivery days for each order of the latest purchase month."""
-    return models.delivery_days_model(
+    features = models.delivery_features(
         _fact(spark, source_dir),
         _products(spark, source_dir),
         _customers(spark, source_dir),
         silver.silver_sellers(_raw(spark, source_dir, "sellers")),
     )
+    return models.delivery_days_model(_stored(spark, features, "gold", "delivery_features"))
 
 
 def low_review_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out delivered orders with their low-score label and predicted probability."""
-    return models.low_review_risk_model(
+    features = models.review_risk_features(
         _lateness(spark, source_dir),
         _fact(spark, source_dir),
         _products(spark, source_dir),
         silver.silver_order_reviews(_raw(spark, source_dir, "order_reviews")),
     )
+    return models.low_review_risk_model(_stored(spark, features, "gold", "review_risk_features"))
 
 
 # Further analytics --------------------------------------------------------------------------

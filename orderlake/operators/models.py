@@ -3,7 +3,7 @@
 Both models are Spark ML pipelines (index and one-hot encode the categorical columns, assemble,
 fit a generalised linear model), so training and scoring are distributed jobs over the same
 DataFrames as the reports. Rows are split by a seeded hash of the order id or by purchase month,
-never by sampling a local copy.
+never by sampling a local copy. Fitting passes over the features many times, so callers store them first.
 """
 
 from __future__ import annotations
@@ -39,15 +39,11 @@ def _filled(c: str) -> F.Column:
     return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
 
-def delivery_days_model(
+def delivery_features(
     fact: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Fit delivery days on all months but the latest; predict each order of the latest month.
-
-    Features per item: seller, seller state, customer state, category, price and freight. An
-    order's prediction is the mean over its items, beside its actual delivery days.
-    """
-    rows = (
+    """Per delivered item: seller, seller state, customer state, category, price, freight and delivery days."""
+    return (
         with_category(fact, products)
         .join(customers.select("customer_id", "customer_state").distinct(), "customer_id", "left")
         .join(sellers.select("seller_id", "seller_state").distinct(), "seller_id", "left")
@@ -62,11 +58,23 @@ def delivery_days_model(
             month_index("year", "month").alias("__m"),
         )
     )
-    latest = rows.agg(F.max("__m")).first()[0]
-    train = rows.where(F.col("__m") < latest)
-    score = rows.where(F.col("__m") == latest)
+
+
+def delivery_days_model(features: DataFrame, prior_rows: float = 100.0) -> DataFrame:
+    """Fit delivery days on all months but the latest; predict each order of the latest month.
+
+    The Huber loss keeps the few deliveries that take months from pulling all predictions up. Each seller's,
+    state's and category's effect is drawn to zero with the weight of ``prior_rows`` rows, so one with few rows
+    hardly counts. An order's prediction is the mean over its items, beside its actual delivery days.
+    """
+    latest = features.agg(F.max("__m")).first()[0]
+    train = features.where(F.col("__m") < latest)
+    score = features.where(F.col("__m") == latest)
     stages = _encoded(["seller_id", "seller_state", "customer_state", "product_category_name"], ["price", "freight"])
-    model = Pipeline(stages=stages + [LinearRegression(regParam=0.1, elasticNetParam=0.0, solver="l-bfgs")]).fit(train)
+    regression = LinearRegression(
+        loss="huber", solver="l-bfgs", standardization=False, regParam=prior_rows / max(train.count(), 1)
+    )
+    model = Pipeline(stages=stages + [regression]).fit(train)
     return (
         model.transform(score)
         .groupBy("order_id", "year", "month")
@@ -77,14 +85,12 @@ def delivery_days_model(
     )
 
 
-def low_review_risk_model(
-    lateness: DataFrame, fact: DataFrame, products: DataFrame, reviews: DataFrame, holdout: float = 0.2, seed: int = 7
+def review_risk_features(
+    lateness: DataFrame, fact: DataFrame, products: DataFrame, reviews: DataFrame
 ) -> DataFrame:
-    """Fit the chance that a delivered order gets a score of 1 or 2; score held-out orders.
+    """Per reviewed order: whether and by how many days it was late, all its sellers and categories.
 
-    Features per order: whether and by how many days it was late, all its sellers
-    and categories. The label is whether any of its reviews scored 1 or 2. Orders are split by a
-    seeded hash of the order id; the result lists the held-out orders with label and probability.
+    The label is whether any of its reviews scored 1 or 2.
     """
     per_order = (
         with_category(fact, products)
@@ -101,7 +107,7 @@ def low_review_risk_model(
         .groupBy("order_id")
         .agg(F.max((F.col("review_score") <= 2).cast("double")).alias("label"))
     )
-    rows = (
+    return (
         lateness.select(
             "order_id",
             F.col("late").cast("double").alias("late"),
@@ -116,14 +122,27 @@ def low_review_risk_model(
         .join(labels, "order_id")
         .select("order_id", "late", "days_late", "parts", "label")
     )
+
+
+def low_review_risk_model(
+    features: DataFrame, holdout: float = 0.2, seed: int = 7, prior_rows: float = 100.0
+) -> DataFrame:
+    """Fit the chance that a delivered order gets a score of 1 or 2; score held-out orders.
+
+    Orders are split by a seeded hash of the order id; the result lists the held-out orders with label and
+    probability. ``prior_rows`` is as in :func:`delivery_days_model`.
+    """
     u = (F.xxhash64(F.lit(seed), F.col("order_id")).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
-    train = rows.where(u >= holdout)
-    test = rows.where(u < holdout)
+    train = features.where(u >= holdout)
+    test = features.where(u < holdout)
     stages = [
         HashingTF(inputCol="parts", outputCol="hashed", binary=True),
         VectorAssembler(inputCols=["hashed", "late", "days_late"], outputCol="features"),
     ]
-    model = Pipeline(stages=stages + [LogisticRegression(regParam=0.01, maxIter=50)]).fit(train)
+    regression = LogisticRegression(
+        standardization=False, maxIter=50, regParam=prior_rows / 4 / max(train.count(), 1)
+    )
+    model = Pipeline(stages=stages + [regression]).fit(train)
     return model.transform(test).select(
         "order_id",
         F.col("late").cast("boolean").alias("late"),

@@ -125,7 +125,8 @@ def test_models_score_the_latest_month_and_held_out_orders(spark):
     latest = days.select("year", "month").distinct().collect()
     assert len(latest) == 1 and days.count() > 0
     mae = days.agg(F.avg(F.abs(F.col("actual_days") - F.col("predicted_days")))).first()[0]
-    assert mae is not None and mae < 30
+    constant = jobs.silver_orders_build(spark, sf).agg(F.avg("delivery_time_days")).first()[0]
+    assert mae <= days.agg(F.avg(F.abs(F.col("actual_days") - constant))).first()[0]
     risk = jobs.low_review_risk_model(spark, sf)
     probs = [r.p_low_score for r in risk.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
