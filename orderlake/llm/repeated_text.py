@@ -27,7 +27,8 @@ BLOCK_ROWS = 20_000
 
 #: Bytes that a task gathers before it hands rows on.
 BATCH_BYTES = 4_000_000
-SAMPLE_NAMES = ["bucket", "strings", "doc_id", "place", "known"]
+SAMPLE_NAMES = ["bucket", "strings", "doc_id", "text_key", "place", "known"]
+SLICE_NAMES = ["bucket", "doc_id", "text_key", "place", "text"]
 KEPT_NAMES = ["doc_id", "n_bytes", "removed", "kept"]
 
 FACTOR = 0x5851F42D4C957F2D
@@ -39,6 +40,12 @@ def in_columns(rows: list[tuple], types: list[pa.DataType], names: list[str]) ->
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` (a checksum that tells apart rows sharing an id) and ``text`` as bytes."""
+    text = F.col("text").cast("binary")
+    return docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
+
+
 class Powers:
     """Powers of a factor and of its inverse modulo 2**64, as many as the longest text needs."""
 
@@ -91,17 +98,21 @@ def known_repeats(columns: list[list[np.ndarray]]) -> pa.RecordBatch:
 
     Known ones need no comparison with others, so they get a bucket of their own. A string that a third
     of all documents hold thus reaches its bucket once from each batch, not once from each place.
+    Rows with equal id and text are one document, so their samples aren't earlier than each other.
     """
-    bucket, strings, ids, place = map(np.concatenate, columns)
-    order = np.lexsort([place, ids, strings, bucket])
+    bucket, strings, ids, keys, place = map(np.concatenate, columns)
+    order = np.lexsort([place, keys, ids, strings, bucket])
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(bucket[order]) != 0) | (np.diff(strings[order]) != 0)
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     known = np.zeros(len(order), bool)
-    known[order[1:]] = (np.diff(bucket[order]) == 0) & (np.diff(strings[order]) == 0)
+    known[order] = (ids[order] != ids[first]) | (keys[order] != keys[first]) | (place[order] != place[first])
     own = mixed((ids * 1_000_003 + place).astype(np.uint64)).astype(np.int64) | np.int64(-(1 << 63))
-    return pa.record_batch([np.where(known, own, bucket), strings, ids, place, known], SAMPLE_NAMES)
+    return pa.record_batch([np.where(known, own, bucket), strings, ids, keys, place, known], SAMPLE_NAMES)
 
 
 def cover_samples(docs: DataFrame, length: int) -> DataFrame:
-    """``bucket``, ``strings`` (hashes), ``doc_id``, ``place`` and ``known`` of every sample.
+    """``bucket``, ``strings`` (hashes), ``doc_id``, ``text_key``, ``place`` and ``known`` of every sample.
 
     ``place`` packs the first string's start, the number of strings and the sample's distance from the
     start, seven bits each for the last two.
@@ -110,25 +121,26 @@ def cover_samples(docs: DataFrame, length: int) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], []]
+            columns: list[list[np.ndarray]] = [[], [], [], [], []]
             waiting = 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids, keys = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for doc_id, key, text in zip(ids, keys, batch.column(2), strict=True):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 bucket, strings, at, first, count = samples(data, powers, length)
                 place = first << 14 | count << 7 | (at - first)
-                ids = np.full(len(at), doc_id, np.int64)
-                for column, values in zip(columns, (bucket, strings, ids, place), strict=True):
+                own = (np.full(len(at), value, np.int64) for value in (doc_id, key))
+                for column, values in zip(columns, (bucket, strings, *own, place), strict=True):
                     column.append(values.astype(np.int64))
                 waiting += len(at)
                 if waiting > 100_000:
                     yield known_repeats(columns)
-                    columns, waiting = [[], [], [], []], 0
+                    columns, waiting = [[], [], [], [], []], 0
             if waiting:
                 yield known_repeats(columns)
 
     long_enough = docs.where("doc_id is not null").where(F.octet_length("text") >= length)
-    return long_enough.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        sample, "bucket bigint, strings bigint, doc_id bigint, place bigint, known boolean"
+    return with_text_key(long_enough).mapInArrow(
+        sample, "bucket bigint, strings bigint, doc_id bigint, text_key bigint, place bigint, known boolean"
     )
 
 
@@ -179,8 +191,34 @@ def repeated_strings(
     return found
 
 
+def strings_around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """``bucket``, ``doc_id``, ``text_key``, ``place`` and ``text``: the strings that samples stand for."""
+    places = places.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("bucket", "place")).alias("places"))
+    slices = with_text_key(docs).join(places.hint("merge"), ["doc_id", "text_key"])
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, key, text, places in zip(*batch.columns, strict=True):
+                doc_id, key, text = doc_id.as_py(), key.as_py(), text.as_py()
+                for at in places.as_py():
+                    place = at["place"]
+                    first, count = place >> 14, place >> 7 & 127
+                    rows.append((at["bucket"], doc_id, key, place, text[first : first + count + length - 1]))
+                if len(rows) * length > BATCH_BYTES:
+                    yield in_columns(rows, types, SLICE_NAMES)
+                    rows = []
+            if rows:
+                yield in_columns(rows, types, SLICE_NAMES)
+
+    return slices.mapInArrow(
+        cut, "bucket bigint, doc_id bigint, text_key bigint, place bigint, text binary"
+    )
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``start``, ``end``: byte ranges that strings with an earlier occurrence cover.
+    """``doc_id``, ``text_key``, ``start``, ``end``: byte ranges that strings with an earlier occurrence cover.
 
     Ranges of one document may overlap.
     """
@@ -188,60 +226,42 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     seen = cover_samples(docs, length)
     # Equal strings around equal samples: all but the first are repeated. Only buckets where the
     # strings differ have anything left to compare.
-    turn = F.expr("row_number() over (partition by bucket, strings order by doc_id, place)")
+    turn = F.expr("dense_rank() over (partition by bucket, strings order by doc_id, text_key, place)")
     low, high = (F.expr(f"{f}(strings) over (partition by bucket)") for f in ("min", "max"))
     shared = stored(
         seen.select("*", turn.alias("turn"))
         .select("*", (low != high).alias("differ"))
         .where("known or turn > 1 or differ")
-        .select("bucket", "doc_id", "place", F.expr("known or turn > 1").alias("again")),
+        .select("bucket", "doc_id", "text_key", "place", F.expr("known or turn > 1").alias("again")),
         "shared-samples",
     )
     again = shared.where("again").select(
-        "doc_id", start.alias("start"), (start + count + length - 1).alias("end")
-    )
-    places = shared.where("not again").groupBy("doc_id").agg(
-        F.collect_list(F.struct("bucket", "place")).alias("places")
+        "doc_id", "text_key", start.alias("start"), (start + count + length - 1).alias("end")
     )
-    slices = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(
-        places.hint("merge"), "doc_id"
-    )
-
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, places in zip(*batch.columns, strict=True):
-                doc_id, text = doc_id.as_py(), text.as_py()
-                for at in places.as_py():
-                    place = at["place"]
-                    first, count = place >> 14, place >> 7 & 127
-                    rows.append((at["bucket"], doc_id, place, text[first : first + count + length - 1]))
-                if len(rows) * length > BATCH_BYTES:
-                    yield in_columns(rows, types, ["bucket", "doc_id", "place", "text"])
-                    rows = []
-            if rows:
-                yield in_columns(rows, types, ["bucket", "doc_id", "place", "text"])
+    slices = strings_around(docs, shared.where("not again"), length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
         def ranges(block: pa.Table) -> pa.RecordBatch:
-            buckets, ids, place = (block[c].to_numpy() for c in ("bucket", "doc_id", "place"))
+            columns = np.stack([block[c].to_numpy() for c in SLICE_NAMES[:4]])
+            # Places are sorted by document; rows with equal id and text have theirs once.
+            order = np.lexsort([columns[0], columns[3], columns[2], columns[1]])
+            columns = columns[:, order]
+            once = np.append(True, (columns[:, 1:] != columns[:, :-1]).any(0))
+            buckets, ids, keys, place = columns[:, once]
             first, counts, before = place >> 14, place >> 7 & 127, place & 127
-            order = np.lexsort([first + before, ids])
-            texts = block["text"].take(pa.array(order)).to_pylist()
-            found = repeated_strings(buckets[order], texts, before[order], counts[order], length)
+            texts = block["text"].take(pa.array(order[once])).to_pylist()
+            found = repeated_strings(buckets, texts, before, counts, length)
             rows, offsets = np.nonzero(found[:, ::-1])
-            begin = (first + before)[order][rows] - (found.shape[1] - 1 - offsets)
+            begin = (first + before)[rows] - (found.shape[1] - 1 - offsets)
             # Neighbouring starts make one range.
             new = np.ones(len(rows), bool)
             new[1:] = (np.diff(rows) != 0) | (np.diff(begin) != 1)
             last = np.append(new[1:], True)[: len(rows)]
             return pa.record_batch(
-                [pa.array(ids[order][rows][new]), pa.array(begin[new]), pa.array(begin[last] + length)],
-                ["doc_id", "start", "end"],
+                [ids[rows][new], keys[rows][new], begin[new], begin[last] + length],
+                ["doc_id", "text_key", "start", "end"],
             )
 
         for batch in batches:
@@ -257,10 +277,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield ranges(pa.Table.from_batches(waiting))
 
     compared = (
-        slices.mapInArrow(cut, "bucket bigint, doc_id bigint, place bigint, text binary")
-        .repartition("bucket")
+        slices.repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
+        .mapInArrow(compare, "doc_id bigint, text_key bigint, start bigint, end bigint")
     )
     return again.union(compared)
 
@@ -268,14 +287,17 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each document without the bytes of strings that also start earlier in the corpus.
 
-    Earlier is a smaller ``doc_id``, or the same document and an earlier start. Returns ``doc_id``,
+    Earlier is a smaller ``doc_id``, or the same document and an earlier start; texts that share an id are
+    ordered by a checksum. Rows that share id and text are one document and get equal results. Returns ``doc_id``,
     ``n_bytes``, ``removed`` (sorted byte ranges, end exclusive, apart from each other) and ``kept``, the
-    other bytes. A null text counts as empty; rows without an id stay whole and repeat nothing. Ids are
-    unique. Other columns are ignored.
+    other bytes. A null text counts as empty; rows without an id stay whole and repeat nothing.
+    Other columns are ignored.
     """
     ranges = repeated_ranges(docs, length)
-    spans = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    spans = ranges.groupBy("doc_id", "text_key").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    )
+    texts = with_text_key(docs).withColumn("text", F.coalesce("text", F.lit(b"")))
 
     range_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     types = [pa.int64(), pa.int64(), range_type, pa.binary()]
@@ -304,7 +326,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield in_columns(rows, types, KEPT_NAMES)
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
-    return texts.join(spans.hint("merge"), "doc_id", "left").mapInArrow(remove, schema)
+    joined = texts.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
+    return joined.drop("text_key").mapInArrow(remove, schema)
 
 
 def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

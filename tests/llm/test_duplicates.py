@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from orderlake.llm.components import components
 from orderlake.llm.near_duplicates import near_duplicate_groups
 from orderlake.llm.repeated_text import without_repeats
@@ -51,18 +53,40 @@ def test_rows_without_id_and_empty_tables(documents):
     assert without_repeats(documents([])).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(documents):
-    chance = random.Random(5)
-    parts = ["".join(chance.choices("ab é\0", k=chance.randint(1, 250))) for _ in range(9)]
-    texts = ["".join(chance.choices(parts, k=chance.randint(0, 5))) for _ in range(80)]
-    texts += [None, "a" * 700, "ab" * 300, "a" * 99]
-    kept = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(documents(texts)).collect()}
-    seen = set()
-    for i, text in enumerate(texts):
+def without_seen(texts):
+    """Brute force: what is left of each text without strings of 100 bytes that started before."""
+    seen, left = set(), []
+    for text in texts:
         data = (text or "").encode()
         stays = [True] * len(data)
         for start in range(len(data) - 99):
             if data[start : start + 100] in seen:
                 stays[start : start + 100] = [False] * 100
             seen.add(data[start : start + 100])
-        assert kept[i] == bytes(b for b, stay in zip(data, stays, strict=True) if stay)
+        left.append(bytes(b for b, stay in zip(data, stays, strict=True) if stay))
+    return left
+
+
+def texts_of_shared_parts():
+    chance = random.Random(5)
+    parts = ["".join(chance.choices("ab é\0", k=chance.randint(1, 250))) for _ in range(9)]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 5))) for _ in range(80)]
+    return texts + [None, "a" * 700, "ab" * 300, "a" * 99]
+
+
+def test_repeated_strings_equal_brute_force(documents):
+    texts = texts_of_shared_parts()
+    kept = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(documents(texts)).collect()}
+    assert [kept[i] for i in range(len(texts))] == without_seen(texts)
+
+
+def test_repeated_strings_of_rows_that_share_ids(documents):
+    texts = texts_of_shared_parts()
+    # Every third row comes twice, and two texts at a time share an id.
+    rows = [(i // 2, text) for i, text in enumerate(texts)]
+    docs = documents([t for _, t in rows + rows[::3]], [i for i, _ in rows + rows[::3]])
+    keyed = docs.distinct().withColumn("key", F.xxhash64(F.col("text").cast("binary")))
+    ordered = [(r["doc_id"], r["text"]) for r in keyed.orderBy("doc_id", "key").collect()]
+    left = dict(zip(ordered, without_seen([t for _, t in ordered]), strict=True))
+    found = sorted((r["doc_id"], bytes(r["kept"])) for r in without_repeats(docs).collect())
+    assert found == sorted((i, left[i, t]) for i, t in rows + rows[::3])
