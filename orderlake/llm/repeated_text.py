@@ -90,7 +90,8 @@ def samples(text: np.ndarray, powers: Powers, length: int) -> tuple[np.ndarray,
     at = chosen[first]
     whole = (sums[first + count + length - 1] - sums[first]) * down[first]
     shape = (count * 256 + at - first).astype(np.uint64)
-    return grams[at] >> np.uint64(16), mixed(whole + shape * LETTERS[7]) >> np.uint64(24), at, first, count
+    # Equal hashes count as equal strings later on, so these keep all their bits.
+    return grams[at] >> np.uint64(16), mixed(whole + shape * LETTERS[7]), at, first, count
 
 
 def known_repeats(columns: list[list[np.ndarray]]) -> pa.RecordBatch:

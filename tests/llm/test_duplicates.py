@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from orderlake.llm import repeated_text
 from orderlake.llm.components import components
 from orderlake.llm.near_duplicates import near_duplicate_groups
 from orderlake.llm.repeated_text import without_repeats
@@ -90,3 +92,10 @@ def test_repeated_strings_of_rows_that_share_ids(documents):
     left = dict(zip(ordered, without_seen([t for _, t in ordered]), strict=True))
     found = sorted((r["doc_id"], bytes(r["kept"])) for r in without_repeats(docs).collect())
     assert found == sorted((i, left[i, t]) for i, t in rows + rows[::3])
+
+
+def test_hashes_of_strings_use_all_bits():
+    text = np.random.default_rng(6).integers(0, 256, 100_000, np.uint8)
+    _, strings, *_ = repeated_text.samples(text, repeated_text.Powers(), 100)
+    assert int(np.bitwise_or.reduce(strings)) == (1 << 64) - 1
+    assert int(np.bitwise_and.reduce(strings)) == 0
