@@ -4,7 +4,8 @@ Every string of the given length has a cover sample: the place in it where the h
 is least. Equal strings have their samples at the same offset, so suffixes fall into buckets by the text
 at their sample, and only buckets with several members need sorting. Inside a bucket, the contexts to
 the right and left of the samples are sorted once; their ranks then settle all ties between strings,
-however long, without going back to the texts. One block of buckets is in memory at a time.
+however long, without going back to the texts. One block of buckets is in memory at a time. Buckets too
+large for a block, at the edges of very common passages, are divided further by the strings themselves.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from orderlake.llm.stored import read_table, stored
 LENGTH = 100
 #: Bytes whose hash places a sample.
 SAMPLE_BYTES = 32
-#: Samples whose contexts are sorted together, unless one bucket has more.
+#: Samples whose contexts are sorted together, give or take a bucket.
 BLOCK_ROWS = 20_000
+#: Samples in the largest bucket that is sorted in one piece.
+LARGEST_BUCKET = 20_000
 
 #: Bytes that a task gathers before it hands rows on.
 BATCH_BYTES = 4_000_000
@@ -218,6 +221,37 @@ def strings_around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame
     )
 
 
+def repeats_by_string(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The ranges of :func:`repeated_ranges` among the given samples, whatever the size of their buckets.
+
+    Each string is looked up by 128 bits of hash, so only equal strings meet, and of those only the
+    earliest is kept for comparison.
+    """
+    slices = stored(strings_around(docs, places, length), "common-surroundings")
+    string = F.substring("text", F.col("offset") + 1, F.lit(length))
+    strings = (
+        slices.withColumn("offset", F.explode(F.expr("sequence(0, ((place >> 7) & 127) - 1)")))
+        .withColumn("start", F.expr("(place >> 14) + offset"))
+        .select(
+            F.xxhash64(string).alias("low"),
+            F.xxhash64(F.lit(1), string).alias("high"),
+            F.struct("doc_id", "text_key", "start").alias("at"),
+        )
+    )
+    # Rows with equal id and text have equal places, so they aren't later than each other.
+    earliest = (
+        strings.groupBy("low", "high")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .where("first < last")
+        .drop("last")
+    )
+    return (
+        strings.join(earliest.hint("merge"), ["low", "high"])
+        .where("at > first")
+        .select("at.*", (F.col("at.start") + length).alias("end"))
+    )
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``text_key``, ``start``, ``end``: byte ranges that strings with an earlier occurrence cover.
 
@@ -229,17 +263,18 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # strings differ have anything left to compare.
     turn = F.expr("dense_rank() over (partition by bucket, strings order by doc_id, text_key, place)")
     low, high = (F.expr(f"{f}(strings) over (partition by bucket)") for f in ("min", "max"))
+    size = F.expr("count_if(turn = 1) over (partition by bucket)")
     shared = stored(
         seen.select("*", turn.alias("turn"))
-        .select("*", (low != high).alias("differ"))
+        .select("*", (low != high).alias("differ"), (size > LARGEST_BUCKET).alias("large"))
         .where("known or turn > 1 or differ")
-        .select("bucket", "doc_id", "text_key", "place", F.expr("known or turn > 1").alias("again")),
+        .select("bucket", "doc_id", "text_key", "place", "large", F.expr("known or turn > 1").alias("again")),
         "shared-samples",
     )
     again = shared.where("again").select(
         "doc_id", "text_key", start.alias("start"), (start + count + length - 1).alias("end")
     )
-    slices = strings_around(docs, shared.where("not again"), length)
+    slices = strings_around(docs, shared.where("not again and not large"), length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -282,7 +317,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .sortWithinPartitions("bucket")
         .mapInArrow(compare, "doc_id bigint, text_key bigint, start bigint, end bigint")
     )
-    return again.union(compared)
+    found = again.union(compared)
+    large = shared.where("not again and large")
+    return found if large.isEmpty() else found.union(repeats_by_string(docs, large, length))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -94,6 +94,20 @@ def test_repeated_strings_of_rows_that_share_ids(documents):
     assert found == sorted((i, left[i, t]) for i, t in rows + rows[::3])
 
 
+def test_repeated_strings_of_large_buckets(documents, monkeypatch):
+    monkeypatch.setattr(repeated_text, "LARGEST_BUCKET", 2)
+    divided = []
+    by_string = repeated_text.repeats_by_string
+    monkeypatch.setattr(
+        repeated_text, "repeats_by_string", lambda *given: divided.append(by_string(*given)) or divided[0]
+    )
+    texts = texts_of_shared_parts()
+    docs = documents(texts + texts[::3], [*range(len(texts)), *range(0, len(texts), 3)])
+    kept = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(docs).collect()}
+    assert [kept[i] for i in range(len(texts))] == without_seen(texts)
+    assert divided[0].count() > 0
+
+
 def test_hashes_of_strings_use_all_bits():
     text = np.random.default_rng(6).integers(0, 256, 100_000, np.uint8)
     _, strings, *_ = repeated_text.samples(text, repeated_text.Powers(), 100)
