@@ -30,8 +30,14 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 #: White space, spelled out: the pattern below is many times faster so than with its short form.
 SPACE = r" \t\n\x0B\f\r"
-#: A word with a digit or an at sign: what else may be an identifier.
-CANDIDATE = rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+[0-9@][^{SPACE}]*+"
+#: What may join two groups of digits in one number.
+JOINT = r"(?:[ .-]|[ .-]?\(|\)[ .-]?)"
+#: A word with a digit or an at sign: what else may be an identifier. A number goes on over all groups of
+#: digits that follow.
+CANDIDATE = (
+    rf"(?<![^{SPACE}])[^{SPACE}0-9@]*+"
+    rf"(?:(?<!\p{{L}})[0-9]++(?:{JOINT}[0-9]++(?!\p{{L}}))*+|[0-9@])[^{SPACE}]*+"
+)
 
 PART_UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 VALID_IP = rf"^{PART_UP_TO_255}(?:\.{PART_UP_TO_255}){{3}}$"
@@ -151,7 +157,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """All strict identifiers and, with a null ``kind``, the other words that may be some.
 
     Returns ``doc_id``, ``text_key``, ``kind``, ``start``, ``end`` (code points, end exclusive),
-    ``value`` and ``context``. Words that overlap a strict identifier are left out.
+    ``value`` and ``context``. Words that overlap a strict identifier are left out, and numbers end before
+    one that follows them.
     """
     # Numbered before the pieces are spread over rows, so that a row's pieces share its number.
     numbered = docs.select(
@@ -183,16 +190,21 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     backward = Window.partitionBy("row").orderBy(F.desc("start"), "strict", F.desc("end"))
     reached = F.max(F.when(F.col("strict"), F.col("end"))).over(forward)
     ahead = F.min(F.when(F.col("strict"), F.col("start"))).over(backward)
+    # A number that ran on into a strict identifier ends at the space before it.
+    own = F.when(F.col("strict") | (F.coalesce("ahead", F.col("end")) >= F.col("end")), F.col("match")).otherwise(
+        F.left("match", F.col("ahead") - F.col("start"))
+    )
     overlaps = (F.coalesce("reached", F.lit(0)) > F.col("start")) | (
-        F.coalesce("ahead", F.col("end")) < F.col("end")
+        (F.length("own") < F.length("match")) & ~F.col("own").endswith(" ")
     )
     # Closing punctuation is no part of a word that may be an identifier.
     value = F.when(F.col("strict"), F.col("match")).otherwise(
-        F.regexp_replace("match", r"[^\p{L}\p{N}]++$", "")
+        F.regexp_replace("own", r"[^\p{L}\p{N}]++$", "")
     )
     return (
         placed.withColumn("reached", reached)
         .withColumn("ahead", ahead)
+        .withColumn("own", own)
         .where(F.col("strict") | ~overlaps)
         .select(
             "doc_id",

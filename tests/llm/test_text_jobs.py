@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import decontamination, licence_texts, licences, personal_data, quality
 
 
@@ -46,6 +47,25 @@ def test_contexts_reveal_identifiers(documents):
     assert [found[i]["safe"] for i in (100, 101, 102)] == texts[100:]
 
 
+def test_contexts_reveal_numbers_in_groups(spark, documents):
+    # All numbers are made up for the test; the card's check digit is wrong.
+    known = [f"Phone: +1 (555) 010-{i:04d}." for i in range(100)]
+    known += [f"Card: {n}." for n in ("4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881")]
+    known += [f"Card: {n}." for n in ("4222 2222 2222 2", "3782 822463 10005", "6011 1111 1111 1117")]
+    cases = {
+        "Phone: (555) 010-1234, or write.": "Phone: <phone>, or write.",
+        "Phone: 555 010 1234": "Phone: <phone>",
+        "Phone: 555 (010) 1234. 12 people": "Phone: <phone>. 12 people",
+        "Phone: (555)010.1234 5th floor": "Phone: <phone> 5th floor",
+        "Phone: 555 010 1234 10.0.0.1": "Phone: <phone> <ip>",
+        "Card: 4111 1111 1111 1112!": "Card: <card>!",
+        "Rooms 12 14 16": "Rooms 12 14 16",
+    }
+    docs = documents(known + list(cases))
+    safe = corpus_pipeline.redact_identifiers(spark, docs, "").where(F.col("doc_id") >= len(known))
+    assert [r["text"] for r in safe.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_strict_identifiers(documents):
     # Made up for the test; 4111111111111111 is a well-known test number.
     text = "é a.b@c.de, 1.2.3.4 and 1.2.3.400; 4111 1111 1111 1111 not 4111111111111112 x@y"
