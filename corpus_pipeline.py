@@ -23,10 +23,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and all without an id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: the least id, then the least checksum.
+
+    Rows with equal id and text are one document, as are rows without an id whose texts are equal.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    keyed = docs.withColumn("_row_key", row_key)
+    repeated = stored(keyed.groupBy("_row_key").count().where("count > 1").select("_row_key"), "repeated-rows")
+    if not repeated.isEmpty():
+        # Only rows that occur again are moved.
+        once = keyed.join(repeated, "_row_key").groupBy("_row_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
+        keyed = keyed.join(repeated, "_row_key", "left_anti").unionByName(once.select("row.*", "_row_key"))
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("_row_key").alias("doc_id"), "text"))
+    members = stored(
+        groups.where("component_id is not null")
+        .select(F.col("doc_id").alias("_row_key"), "component_id")
+        .join(keyed.select("_row_key", "doc_id"), "_row_key"),
+        "near-duplicates",
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
+    firsts = members.groupBy("component_id").agg(F.min(order).alias("first"), F.count("*").alias("size"))
+    others = (
+        members.join(firsts.where("size > 1"), "component_id")
+        .where(F.col("_row_key") != F.col("first._row_key"))
+        .select("_row_key")
+    )
+    return keyed.join(others, "_row_key", "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlake.llm import repeated_text
 from orderlake.llm.components import components
 from orderlake.llm.near_duplicates import near_duplicate_groups
@@ -76,6 +77,16 @@ def texts_of_shared_parts():
     return texts + [None, "a" * 700, "ab" * 300, "a" * 99]
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(50)) for w in "abcd")
+    rows = [(1, one), (1, one), (2, two), (3, two), (3, three), (None, four), (None, four), (None, one)]
+    rows += [(4, three + " more"), (5, None), (5, None), (6, "")]
+    docs = documents([t for _, t in rows], [i for i, _ in rows])
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()]
+    wanted = [(1, one), (2, two), (3, three), (None, four), (5, None), (6, "")]
+    assert sorted(kept, key=str) == sorted(wanted, key=str)
+
+
 def test_repeated_strings_equal_brute_force(documents):
     texts = texts_of_shared_parts()
     kept = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(documents(texts)).collect()}
