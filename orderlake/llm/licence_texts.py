@@ -97,6 +97,74 @@ TEXTS = [
     ("Apache-2.0", APACHE_HEADER),
 ]
 
+#: MD5 digests of the canonical form (:func:`orderlake.llm.licences.canonical`) of longer licences: with and
+#: without the appendix on how to apply them, in lines as published and with each paragraph in one line.
+LONG_TEXTS = {
+    "Apache-2.0": """
+        157e07fc7a377a56354ba8de489b7546
+        c397223781a5a71350e776c8b27882aa
+        1b22b13f09c7885dd689e759a0575834
+        c945b0a8d598a9c0ca39e04585b72fc1
+    """,
+    "GPL-1.0": """
+        738cc3b112640d95d4cd79a58967ecea
+        bbc56cff7140c8c3cd4b868fb25de455
+        dbf3c47f5a8f127e58d08cabc1ebb916
+        3aecf3f85b2a7e1cf719c688a1c214fa
+    """,
+    "GPL-2.0": """
+        e374d0b43c25aed1a2b28951fe92a546
+        c87461d4dc2703de84305277d25c82d8
+        cbb3451938de95cbb302d3c10690ede8
+        b8444fd08fb20cd8d245a1c56739b50b
+    """,
+    "GPL-3.0": """
+        057f186a69ca5796ed5fd60ffc00e686
+        bd6f8bc415c5aa9e7c23dc0e19215f22
+        9622e348e3655fc913d2a9a03f2362b1
+        2ae5765f3e9def05b0d98370c5a5657d
+    """,
+    "LGPL-2.0": """
+        63ac11b5b2fcfe811ff161b9e5def0c5
+        999f5b95aaa9362eae0bf3cb0eb7581c
+        1389f4e6c9257fffaaa58a4ba72e4209
+        53c7c83fea2ab2dfecbf363917d53a22
+    """,
+    "LGPL-2.1": """
+        b0e44c745072418c0ff11407a0bc4ffc
+        b438fe0ce082f3615cf69a492dbc792f
+        ea4739ccf5314c5f636f979cc03259e2
+        a40966c05dddcd43bfccd88fd4e2cfe7
+    """,
+    "LGPL-3.0": """
+        b31b7335bc37919e8cdd79154e04d88d
+        087dc82eb7c367aa4297b1f0bb1c2c21
+    """,
+    "MPL-1.1": """
+        b7edc06df79bc44a04f12befb8111960
+        78c2a2394a9705d36b95f4476aedc69c
+    """,
+    "MPL-2.0": """
+        0d0c617863ffeb16c5cb1f094c2d68b2
+        962672b78726df77c335553d9268a3b3
+    """,
+    "CC0-1.0": """
+        d2a76f70ce19809695b7fb93c6241c23
+    """,
+    "GFDL-1.2": """
+        9a38655018a1098ad1c3a2d17a9b247c
+        224452953f63cffb04c3cae95491c768
+    """,
+    "GFDL-1.3": """
+        b6d09ad6a86aff6553bf4a4e285dfb03
+        9cdd763069eb3566be1c54fb64ce484b
+    """,
+    "Artistic-1.0-Perl": """
+        7fcf35f5ad3314fa9254c4e56baaceb8
+        01297679267ad921516667ccd889865e
+    """,
+}
+
 #: (SPDX id, name) of licences that short notices name, alone in a line or text.
 NAMES = [
     ("MIT", "the MIT License"),
@@ -130,4 +198,5 @@ OPENINGS = (
     "SPDX-License-Identifier:",
 )
 
+KNOWN_DIGESTS = [(spdx, digest) for spdx, digests in LONG_TEXTS.items() for digest in digests.split()]
 KNOWN = TEXTS + [(spdx, f"{opening} {name}") for spdx, name in NAMES for opening in OPENINGS]

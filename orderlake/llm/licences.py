@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.licence_texts import KNOWN
+from orderlake.llm.licence_texts import KNOWN, KNOWN_DIGESTS
 from orderlake.llm.stored import read_table
 
 #: Known digests sent to every executor at most; with more of them the join is left to Spark.
@@ -59,8 +59,12 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     rows that share id and text get equal results.
     """
     spark = docs.sparkSession
-    known = known or spark.createDataFrame(KNOWN, "licence string, text string")
-    digests = known_digests(known)
+    if known is None:
+        digests = known_digests(spark.createDataFrame(KNOWN, "licence string, text string")).unionByName(
+            spark.createDataFrame(KNOWN_DIGESTS, "licence string, digest string")
+        )
+    else:
+        digests = known_digests(known)
     if digests.count() <= BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")

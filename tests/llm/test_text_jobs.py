@@ -1,11 +1,15 @@
 import random
 import re
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm import decontamination, licence_texts, licences, personal_data, quality
 
+COMMON_LICENCES = Path("/usr/share/common-licenses")
+
 
 def test_benchmark_windows_equal_brute_force(spark, documents):
     chance = random.Random(1)
@@ -82,6 +86,18 @@ def test_licences(documents):
     assert found == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+@pytest.mark.skipif(not COMMON_LICENCES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences(documents):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
+    files |= {"LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [(COMMON_LICENCES / name).read_text() for name in files]
+    short = [text.split("How to Apply These Terms")[0] for text in texts[1:2]]
+    rows = licences.scan_licences(documents([*texts, texts[0].upper(), texts[0][:5000], *short])).collect()
+    found = {r["doc_id"]: r["licence"] for r in rows}
+    assert [found[i] for i in range(len(files))] == list(files.values())
+    assert [found[i] for i in range(len(files), len(found))] == ["Apache-2.0", None, "GPL-2.0"]
+
+
 def test_quality_on_held_out_texts(documents):
     chance = random.Random(2)
 
