@@ -24,6 +24,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags whose content is no text of the page; the first group's content has no tags either.
 RAW = frozenset("script style textarea title noscript iframe".split())
 HIDDEN = frozenset("head template svg math select button object".split())
+#: What may stand in a head; anything else ends it, as its closing tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
+#: Elements in which a tag that ends in a slash has no content.
+FOREIGN = frozenset("svg math".split())
 #: Tags that a later one of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -81,6 +85,8 @@ def leaf_blocks(page: str | None) -> list[Block]:
     while at < len(page):
         found = MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
+        if stack[-1][0] == "head" and text.strip():
+            close("head")
         if text and not hidden:
             parts.append(text)
             linked += len(text) if links else 0
@@ -92,9 +98,13 @@ def leaf_blocks(page: str | None) -> list[Block]:
         tag = found[2].lower()
         if tag not in INLINE:
             end_block()
+        if stack[-1][0] == "head" and not found[1] and tag not in IN_HEAD:
+            close("head")
         if found[1]:
             if open_tags.get(tag):
                 close(tag)
+        elif found[3].endswith("/") and (tag in FOREIGN or any(map(open_tags.get, FOREIGN))):
+            continue
         elif tag in RAW:
             # Up to the closing tag, whatever looks like a tag is content.
             ends = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(page, at)

@@ -26,6 +26,17 @@ def test_blocks_of_broken_pages():
     assert leaf_blocks(None) == leaf_blocks("") == []
 
 
+def test_blocks_after_an_unclosed_head():
+    start = "<html><head><meta charset=utf-8><title>t</title><template><p>no</p></template>"
+    for page in ("<body><p>a</p>b", "<p>a</p>b", "a<p>b", "</head><body>a<p>b"):
+        assert [b.text for b in leaf_blocks(start + page)] == ["a", "b"]
+
+
+def test_blocks_around_self_closed_drawings():
+    page = "<div>a<svg width='1'/>b<math />c<svg><title/><path d='x'/>no</svg>d</div>"
+    assert [b.text for b in leaf_blocks(page)] == ["a", "b", "c", "d"]
+
+
 def test_main_text_on_unseen_pages(spark):
     labeller = html_text.trained_labeller()
     wrong = total = 0
