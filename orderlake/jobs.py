@@ -8,14 +8,31 @@ stored, read back. Jobs that go over the delivered items more than once store th
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, approx, current_state, gold, models, quality, reports, silver
+from orderlake.operators import (
+    analytics,
+    approx,
+    baskets,
+    cohorts,
+    current_state,
+    forecast,
+    gold,
+    models,
+    order_mart,
+    quality,
+    reports,
+    review_words,
+    silver,
+    stage_times,
+)
 from orderlake.operators.bronze import bronze_orders, month_folder_counts
 from orderlake.functions.columns import month_range_number
-from orderlake.plans import current_orders, pipeline
-from orderlake.schemas import BRONZE_ORDERS, GOLD_SCHEMAS, MONTH_PARTITIONED, SILVER_SCHEMAS
+from orderlake.plans import current_orders, pipeline, retention
+from orderlake.schemas import BRONZE_ORDERS, GOLD_SCHEMAS, MONTH_PARTITIONED, ORDER_MART, SILVER_SCHEMAS
 from orderlake.sources.layers import LayerStore, scratch_root
 from orderlake.sources.tables import read_raw_table, read_raw_tables
 
@@ -456,3 +473,51 @@ def seller_state_delivery_gap(spark: SparkSession, source_dir: str) -> DataFrame
 def category_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items, revenue and freight share per category and price decile of the category."""
     return analytics.category_price_bands(silver_orders_build(spark, source_dir), _products(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than chance they do."""
+    pairs = baskets.order_products(_fact(spark, source_dir))
+    return baskets.products_bought_together(_stored(spark, pairs, "silver", "order_products"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who buys again in the months after their first purchase, and what they spend."""
+    purchases = cohorts.monthly_purchases(_fact(spark, source_dir), _customers(spark, source_dir))
+    return cohorts.cohort_retention(_stored(spark, purchases, "silver", "monthly_purchases"))
+
+
+def order_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours spent on approval, handover and transport, per purchase month."""
+    rows = current_state.clean_order_rows(_raw(spark, source_dir, "shop_orders"))
+    orders = current_state.latest_order_state_by(rows, ["order_purchase_timestamp"])
+    durations = stage_times.stage_durations(orders)
+    return stage_times.order_stage_times(_stored(spark, durations, "silver", "stage_durations"))
+
+
+def category_sales_forecast(spark: SparkSession, source_dir: str, year: int = 2018, month: int = 9) -> DataFrame:
+    """Each category's forecast sales of a month, from the months before it, beside the actual ones."""
+    sales = _stored(spark, kpi_sales_per_category(spark, source_dir), "gold", "category_sales")
+    return forecast.category_sales_forecast(sales, year, month)
+
+
+def review_words_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of low and high reviews, with how typical of low ones each is."""
+    judged = review_words.judged_reviews(_raw(spark, source_dir, "order_reviews"))
+    return review_words.review_words_by_score(_stored(spark, judged, "silver", "judged_reviews"))
+
+
+def gold_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order mart, stored by purchase month and read back."""
+    names = ("shop_orders", "order_items", "shop_customers", "order_payments", "order_reviews")
+    mart = order_mart.order_mart(*[_raw(spark, source_dir, name) for name in names])
+    return _stored(spark, mart, "gold", "gold_order_mart", ORDER_MART, MONTH_PARTITIONED)
+
+
+def inactive_buyer_purge(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2017, 7, 1)
+) -> DataFrame:
+    """Load the raw tables into a fresh store and remove everyone who has not bought since ``cutoff``."""
+    store = _store(spark, "purge")
+    pipeline.write_bronze(store, read_raw_tables(spark, source_dir))
+    return retention.purge_inactive(store, cutoff)

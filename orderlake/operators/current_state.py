@@ -62,6 +62,21 @@ def latest_order_state(clean_rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"best.row.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
+def latest_order_state_by(clean_rows: DataFrame, ties: list[str]) -> DataFrame:
+    """Like :func:`latest_order_state`, but equally advanced snapshots are told apart by ``ties``.
+
+    The smallest values win, compared in that order, NULL last; any columns left are compared likewise, so the
+    choice never depends on the order of rows.
+    """
+    ties = ties + [c for c in ORDER_COLUMNS if c not in ties and c != "order_id"]
+    tied = clean_rows.select("*", lifecycle_rank(clean_rows).dropFields("row").alias("rank"))
+    firsts = tied.groupBy("order_id", "rank").agg(F.min(F.struct(*[_nulls_last(c).alias(c) for c in ties])).alias("row"))
+    best = firsts.groupBy("order_id").agg(F.max(F.struct("rank", "row")).alias("best"))
+    return best.select(
+        *[F.col(c if c == "order_id" else f"best.row.{c}.v").alias(c) for c in ORDER_COLUMNS]
+    )
+
+
 def reviews_dedup(reviews: DataFrame) -> DataFrame:
     """One row per clean (review id, order id): the latest answer, then the highest score."""
     clean = reviews.select(
@@ -106,7 +121,9 @@ def customers_dedup(silver_customers: DataFrame) -> DataFrame:
 
 
 # DuckDB forms.
-ORDERS_LATEST_STATE_SQL = """
+def latest_state_sql(ties: str) -> str:
+    """The latest state of each order; ``ties`` orders equally advanced snapshots."""
+    return f"""
 WITH r AS (
   SELECT replace(order_id, '"', '') AS order_id, replace(customer_id, '"', '') AS customer_id, order_status,
          order_purchase_timestamp,
@@ -119,14 +136,18 @@ k AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
         (order_approved_at IS NOT NULL)::INT + (order_delivered_carrier_date IS NOT NULL)::INT
           + (order_delivered_customer_date IS NOT NULL)::INT DESC,
         order_delivered_customer_date DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
-        order_approved_at DESC NULLS LAST, order_status DESC NULLS LAST,
-        customer_id DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST,
-        order_estimated_delivery_date DESC NULLS LAST) AS rn FROM r)
+        order_approved_at DESC NULLS LAST, order_status DESC NULLS LAST, {ties}) AS rn FROM r)
 SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
        order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
 FROM k WHERE rn = 1
 """
 
+
+ORDERS_LATEST_STATE_SQL = latest_state_sql(
+    "customer_id DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST, "
+    "order_estimated_delivery_date DESC NULLS LAST"
+)
+
 REVIEWS_DEDUP_SQL = """
 WITH r AS (SELECT replace(review_id, '"', '') AS review_id, replace(order_id, '"', '') AS order_id,
                   review_score, review_creation_date, review_answer_timestamp FROM order_reviews),

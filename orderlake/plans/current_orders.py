@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from orderlake.functions.columns import REPAIRED_DATE_COLUMNS
 from orderlake.operators.current_state import ORDER_COLUMNS, clean_order_rows, latest_order_state
 from orderlake.schemas import RAW_SCHEMAS
 from orderlake.sources.layers import read_or_empty
@@ -43,6 +44,29 @@ def read_current_orders(spark: SparkSession, table: str) -> DataFrame:
     return _newest(spark, table).select(*ORDER_COLUMNS)
 
 
+def last_merge_changes(spark: SparkSession, table: str) -> DataFrame:
+    """What the last merge did to each stored order: 'inserted', 'updated' or 'unchanged'.
+
+    An order is updated if its status or one of its stage dates differs. The rows from before the merge still lie in
+    the buckets' other slots until the next one, so store the result before merging again.
+    """
+    last = read_or_empty(spark, table, _STORED).agg(F.max("merge")).first()[0]
+    watched = ["order_status", *REPAIRED_DATE_COLUMNS]
+    before = _newest(spark, table, before=last).select("order_id", F.struct(*watched).alias("old"))
+    after = read_current_orders(spark, table).select("order_id", F.struct(*watched).alias("new"))
+    change = (
+        F.when(F.col("old").isNull(), "inserted").when(F.col("old") == F.col("new"), "unchanged").otherwise("updated")
+    )
+    return after.join(before, "order_id", "left").select(
+        "order_id",
+        change.alias("change"),
+        F.col("old.order_status").alias("status_before"),
+        F.col("new.order_status").alias("status_after"),
+        F.col("old.order_delivered_customer_date").alias("delivered_before"),
+        F.col("new.order_delivered_customer_date").alias("delivered_after"),
+    )
+
+
 def merge_orders(
     spark: SparkSession,
     table: str,

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -26,6 +28,9 @@ _TYPES: dict[str, DataType] = {
     "timestamp_ntz": TimestampNTZType(),
     "money": DecimalType(10, 2),
     "metric": DecimalType(18, 2),
+    "total": DecimalType(38, 2),
+    "long": LongType(),
+    "boolean": BooleanType(),
 }
 
 
@@ -126,6 +131,13 @@ GOLD_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# One row per delivered order, for analysts.
+ORDER_MART = _schema(
+    "order_id string, customer_id string, customer_unique_id string, customer_state string, "
+    "order_purchase_timestamp timestamp_ntz, delivery_time_days int, late boolean, items long, sellers long, "
+    "items_total total, paid total, mean_score double, year int, month int"
+)
+
 # Gold tables laid out by purchase month.
 MONTH_PARTITIONED = ("year", "month")
 

@@ -7,7 +7,20 @@ import duckdb
 import pytest
 
 from orderlake import jobs
-from orderlake.operators import analytics, bronze, current_state, gold, quality, reports, silver
+from orderlake.operators import (
+    analytics,
+    baskets,
+    bronze,
+    cohorts,
+    current_state,
+    gold,
+    order_mart,
+    quality,
+    reports,
+    silver,
+    stage_times,
+)
+from orderlake.plans import retention
 from orderlake.schemas import RAW_TABLES
 
 
@@ -67,6 +80,11 @@ CASES = {
     "review_response_time": current_state.REVIEW_RESPONSE_TIME_SQL,
     "seller_state_delivery_gap": analytics.SELLER_STATE_DELIVERY_GAP_SQL,
     "category_price_bands": analytics.CATEGORY_PRICE_BANDS_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_cohort_retention": cohorts.CUSTOMER_COHORT_RETENTION_SQL,
+    "order_stage_times": stage_times.ORDER_STAGE_TIMES_SQL,
+    "gold_order_mart": order_mart.ORDER_MART_SQL,
+    "inactive_buyer_purge": retention.INACTIVE_BUYER_PURGE_SQL,
 }
 
 DIRS = ["sf0.001", "odd"]
