@@ -74,8 +74,24 @@ VALID: dict[str, Callable[[Column], Column]] = {
     ).otherwise(False),
     "phone": lambda match: F.length(digits(match)).between(9, 15),
 }
+#: A number that begins like this is a date.
+DATE = r"^\D*(?:19|20)[0-9]{2}[ ./-][0-9]{1,2}[ ./-][0-9]{1,2}(?![0-9])|^\D*[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}"
 
 
+def number_of(value: Column, fewest: int, most: int) -> Column:
+    """Whether a value is a number of so many digits, and neither a date nor partly a word."""
+    return F.length(digits(value)).between(fewest, most) & ~value.rlike(r"\p{L}") & ~value.rlike(DATE)
+
+
+#: What a word in a telling context must look like, as the strict patterns' own finds do. A context alone says
+#: little: "phone" comes before models, years and opening hours too.
+RESEMBLES: dict[str, Callable[[Column], Column]] = {
+    "email": lambda value: value.rlike(r"^[^@]++@[^@]++$"),
+    "ip": lambda value: value.rlike(r"^[^\p{L}\p{N}]*[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,7}$"),
+    "card": lambda value: number_of(value, 13, 19),
+    "phone": lambda value: number_of(value, 9, 15),
+}
+
 
 def pieces_of(text: Column, kind: str) -> Column:
     """Each match of a kind's pattern, leftmost and not overlapping, with the text before it.
@@ -229,9 +245,13 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     mentions = stored(find_mentions(docs), "identifier-mentions")
     contexts = confident_contexts(mentions)
     kinds = contexts.groupBy("context").agg(F.max_by("kind", "share").alias("revealed"))
+    resembles = F.lit(False)
+    for kind, check in RESEMBLES.items():
+        resembles = F.when(F.col("revealed") == kind, check(F.col("value"))).otherwise(resembles)
     revealed = (
         mentions.where("kind is null and value != '' and context is not null")
         .join(kinds, "context")
+        .where(resembles)
         .select("doc_id", "text_key", "revealed", "start", "end")
     )
     strict = mentions.where("kind is not null").select(
@@ -278,27 +298,31 @@ def of_kind(kind: str) -> Callable[[Column], Column]:
     return lambda s: s["kind"] == kind
 
 
-def apart(spans: Column) -> Column:
-    """Join spans that overlap, whatever their kind, and sort them; the first kind stays."""
-    placed = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+def joined_spans(found: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``spans``: all spans of :func:`find_identifiers`, those that overlap as one.
 
-    def extend(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(
-            last["start"].alias("start"),
-            F.greatest(last["end"], s["end"]).alias("end"),
-            last["kind"].alias("kind"),
-        )
-        before = F.slice(done, 1, F.size(done) - 1)
-        return F.when(s["start"] < last["end"], F.array_append(before, longer)).otherwise(
-            F.array_append(done, s)
+    The first kind stays. ``spans`` are sorted and have ``start``, ``end`` and ``kind``.
+    """
+    key = ["doc_id", "text_key"]
+    in_order = Window.partitionBy(*key).orderBy("start", "end", "kind")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.select(*key, F.inline(F.concat("strict", "revealed")))
+        .withColumn("apart", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+        .withColumn("number", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*key, "number")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.min_by("kind", F.struct("start", "end", "kind")).alias("kind"),
         )
-
-    return F.aggregate(placed, F.slice(placed, 1, 1), extend)
+        .groupBy(*key)
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
+    )
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each span of :func:`apart` replaced by its kind; null stays null."""
+    """``text`` with each span of :func:`joined_spans` replaced by its kind; null stays null."""
     before = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
     after = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
     kinds = F.concat(F.transform(spans, lambda s: F.concat(F.lit("<"), s["kind"], F.lit(">"))), F.array(F.lit("")))
@@ -309,6 +333,17 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.array_join(pieces, ""))
 
 
+def redacted_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the kind in place of each identifier in ``text``; all other columns stay, whatever their names."""
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    found = joined_spans(find_identifiers(docs)).withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
+    return rows.join(found, same, "left").select(
+        *[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    )
+
+
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identifiers in all documents: counts, a digest of the strict spans, and all spans."""
     found = with_identifiers(read_table(spark, source_dir, "documents").select("doc_id", "text"))

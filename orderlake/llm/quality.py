@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from orderlake.llm.stored import read_table
 from orderlake.llm.tokens import text_blocks
@@ -152,14 +153,14 @@ def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFr
     """
     kept = docs.drop(column)
     text = kept.columns.index("text")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    schema = StructType([*kept.schema.fields, StructField(column, DoubleType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.scores(texts) for _, texts in text_blocks(batch.column(text))]
             yield batch.append_column(column, pa.array(np.concatenate([*found, np.empty(0)])))
 
-    return kept.mapInArrow(add, f"{fields}, `{column}` double")
+    return kept.mapInArrow(add, schema)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:

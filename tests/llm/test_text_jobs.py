@@ -42,13 +42,11 @@ def test_contexts_reveal_identifiers(documents):
     # Made-up phone numbers; every tenth lacks what the strict pattern needs.
     numbers = [f"555-010-{i:04d}" if i % 10 == 0 else f"+1 (555) 010-{i:04d}" for i in range(100)]
     texts = [f"Phone: {n}. Or write." for n in numbers] + [None, "", "version 3.0 of 2024"]
-    rows = personal_data.with_identifiers(documents(texts))
-    spans = F.sort_array(F.concat("strict", "revealed"))
-    rows = rows.withColumn("safe", personal_data.redacted(F.col("text"), personal_data.apart(spans)))
-    found = {r["doc_id"]: r for r in rows.collect()}
-    assert all(found[i]["safe"] == "Phone: <phone>. Or write." for i in range(100))
-    assert all(len(found[i]["revealed"]) == (i % 10 == 0) for i in range(100))
-    assert [found[i]["safe"] for i in (100, 101, 102)] == texts[100:]
+    found = {r["doc_id"]: r["revealed"] for r in personal_data.with_identifiers(documents(texts)).collect()}
+    safe = {r["doc_id"]: r["text"] for r in personal_data.redacted_texts(documents(texts)).collect()}
+    assert all(safe[i] == "Phone: <phone>. Or write." for i in range(100))
+    assert all(len(found[i]) == (i % 10 == 0) for i in range(100))
+    assert [safe[i] for i in (100, 101, 102)] == texts[100:]
 
 
 def test_contexts_reveal_numbers_in_groups(spark, documents):
@@ -64,12 +62,27 @@ def test_contexts_reveal_numbers_in_groups(spark, documents):
         "Phone: 555 010 1234 10.0.0.1": "Phone: <phone> <ip>",
         "Card: 4111 1111 1111 1112!": "Card: <card>!",
         "Rooms 12 14 16": "Rooms 12 14 16",
+        # Words that a telling context precedes are no numbers for that.
+        "Phone 3 is charging": "Phone 3 is charging",
+        "phone 2024 model": "phone 2024 model",
+        "Phone: 24/7 support": "Phone: 24/7 support",
+        "phone 2024-10-12 11:30": "phone 2024-10-12 11:30",
+        "phone ab3456789012": "phone ab3456789012",
     }
     docs = documents(known + list(cases))
     safe = corpus_pipeline.redact_identifiers(spark, docs, "").where(F.col("doc_id") >= len(known))
     assert [r["text"] for r in safe.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_spans_that_overlap_are_redacted_as_one(spark):
+    spans = [("ip", 0, 7), ("phone", 2, 5), ("card", 6, 9), ("email", 9, 12), ("ip", 20, 21)]
+    rows = [(1, 5, spans[::-1], []), (None, 5, [], spans[:1])]
+    span = "array<struct<kind:string,start:int,end:int>>"
+    found = spark.createDataFrame(rows, f"doc_id long, text_key long, strict {span}, revealed {span}")
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in personal_data.joined_spans(found).collect()}
+    assert got == {1: [(0, 9, "ip"), (9, 12, "email"), (20, 21, "ip")], None: [(0, 7, "ip")]}
+
+
 def test_strict_identifiers(documents):
     # Made up for the test; 4111111111111111 is a well-known test number.
     text = "é a.b@c.de, 1.2.3.4 and 1.2.3.400; 4111 1111 1111 1111 not 4111111111111112 x@y"
