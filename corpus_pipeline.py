@@ -18,8 +18,9 @@ from orderlake.llm.stored import read_table, stored
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = read_table(spark, source_dir, "labels").where(~quality.held_out())
-    scored = quality.score(docs, quality.fit_on_labels(docs, labels), "_quality")
-    return scored.where(F.col("_quality") >= quality.GOOD_SCORE).drop("_quality")
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    scored = quality.score(rows, quality.fit_on_labels(docs, labels))
+    return scored.where(F.col("score") >= quality.GOOD_SCORE).select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -27,28 +28,25 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
     Rows with equal id and text are one document, as are rows without an id whose texts are equal.
     """
-    row_key = F.xxhash64("doc_id", "text")
-    keyed = docs.withColumn("_row_key", row_key)
-    repeated = stored(keyed.groupBy("_row_key").count().where("count > 1").select("_row_key"), "repeated-rows")
+    # A document's own columns stay in one struct, so none of their names can clash.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*docs.columns).alias("row"))
+    repeated = stored(keyed.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows")
     if not repeated.isEmpty():
         # Only rows that occur again are moved.
-        once = keyed.join(repeated, "_row_key").groupBy("_row_key").agg(F.min(F.struct(*docs.columns)).alias("row"))
-        keyed = keyed.join(repeated, "_row_key", "left_anti").unionByName(once.select("row.*", "_row_key"))
-    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("_row_key").alias("doc_id"), "text"))
+        once = keyed.join(repeated, "row_key").groupBy("row_key").agg(F.min("row").alias("row"))
+        keyed = keyed.join(repeated, "row_key", "left_anti").unionByName(once)
+    groups = near_duplicates.near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
     members = stored(
         groups.where("component_id is not null")
-        .select(F.col("doc_id").alias("_row_key"), "component_id")
-        .join(keyed.select("_row_key", "doc_id"), "_row_key"),
+        .select(F.col("doc_id").alias("row_key"), "component_id")
+        .join(keyed.select("row_key", "row.doc_id"), "row_key"),
         "near-duplicates",
     )
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
-    firsts = members.groupBy("component_id").agg(F.min(order).alias("first"), F.count("*").alias("size"))
-    others = (
-        members.join(firsts.where("size > 1"), "component_id")
-        .where(F.col("_row_key") != F.col("first._row_key"))
-        .select("_row_key")
-    )
-    return keyed.join(others, "_row_key", "left_anti").select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    firsts = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    # Looked up by its own key, so a large group is spread over all tasks.
+    others = members.join(firsts, "row_key", "left_anti").select("row_key")
+    return keyed.join(others, "row_key", "left_anti").select("row.*")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -65,14 +63,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Put the kind in place of each personal identifier, and count the characters anew."""
-    found = personal_data.with_identifiers(docs)
-    text = personal_data.redacted(
-        F.col("text"), personal_data.apart(F.sort_array(F.concat("strict", "revealed"), True))
-    )
-    redacted = found.withColumn("text", text)
+    redacted = personal_data.redacted_texts(docs)
     if "n_chars" in docs.columns:
         redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return redacted.select(docs.columns)
+    return redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
