@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import month_index
 from orderlake.operators.gold import with_category
 
+# Sellers and categories that the review model tells apart; beyond it, the rarest have no effect of their own.
+MOST_PARTS = 1 << 18
+
 
 def _encoded(categorical: list[str], numeric: list[str]) -> list:
     indexed = [f"{c}__idx" for c in categorical]
@@ -129,6 +132,7 @@ def low_review_risk_model(
 ) -> DataFrame:
     """Fit the chance that a delivered order gets a score of 1 or 2; score held-out orders.
 
+    Each seller and category that occurs gets a feature of its own, so the model is as wide as the data needs.
     Orders are split by a seeded hash of the order id; the result lists the held-out orders with label and
     probability. ``prior_rows`` is as in :func:`delivery_days_model`.
     """
@@ -136,8 +140,8 @@ def low_review_risk_model(
     train = features.where(u >= holdout)
     test = features.where(u < holdout)
     stages = [
-        HashingTF(inputCol="parts", outputCol="hashed", binary=True),
-        VectorAssembler(inputCols=["hashed", "late", "days_late"], outputCol="features"),
+        CountVectorizer(inputCol="parts", outputCol="known_parts", binary=True, vocabSize=MOST_PARTS),
+        VectorAssembler(inputCols=["known_parts", "late", "days_late"], outputCol="features"),
     ]
     regression = LogisticRegression(
         standardization=False, maxIter=50, regParam=prior_rows / 4 / max(train.count(), 1)

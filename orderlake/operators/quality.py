@@ -96,6 +96,11 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _rows_of_structs(counts: DataFrame) -> DataFrame:
+    """One row per column of a one-row table of alike structs, so that one scan serves all of them."""
+    return counts.select(F.inline(F.array(*counts.columns)))
+
+
 def _id_columns(df: DataFrame) -> list[str]:
     return [
         c
@@ -112,28 +117,25 @@ def quoted_values(tables: dict[str, DataFrame]) -> DataFrame:
         cols = _id_columns(df)
         if not cols:
             continue
-        aggs = []
-        for c in cols:
-            aggs.append(F.count_if(F.col(c).contains('"')).cast("long").alias(f"{c}__q"))
-            aggs.append(F.count_if(strip_quotes(c).contains('"')).cast("long").alias(f"{c}__a"))
-        counts = df.agg(*aggs)
-        stacked = [
-            counts.select(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__q").alias("quoted_rows"),
-                F.col(f"{c}__a").alias("after_clean"),
-            )
-            for c in cols
-        ]
-        frames.extend(stacked)
+        counts = df.agg(
+            *[
+                F.struct(
+                    F.lit(name).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.count_if(F.col(c).contains('"')).alias("quoted_rows"),
+                    F.count_if(strip_quotes(c).contains('"')).alias("after_clean"),
+                ).alias(c)
+                for c in cols
+            ]
+        )
+        frames.append(_rows_of_structs(counts))
     return _union(frames)
 
 
 def placeholder_dates(raw_orders: DataFrame) -> DataFrame:
     """Per order timestamp: placeholder values, NULLs before and NULLs after the repair.
 
-    One aggregate over the raw table for each timestamp; "after" applies the bronze repair.
+    "After" applies the bronze repair.
     """
     placeholder = F.lit(PLACEHOLDER_DATE).cast("timestamp_ntz")
 
@@ -141,21 +143,17 @@ def placeholder_dates(raw_orders: DataFrame) -> DataFrame:
         return null_placeholder(c) if c in REPAIRED_DATE_COLUMNS else F.col(c)
 
     counts = raw_orders.agg(
-        *[F.count_if(F.col(c) == placeholder).cast("long").alias(f"{c}__p") for c in ORDER_TIMESTAMPS],
-        *[F.count_if(F.col(c).isNull()).cast("long").alias(f"{c}__b") for c in ORDER_TIMESTAMPS],
-        *[F.count_if(repaired(c).isNull()).cast("long").alias(f"{c}__a") for c in ORDER_TIMESTAMPS],
-    )
-    return _union(
-        [
-            counts.select(
+        *[
+            F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"{c}__p").alias("placeholder_rows"),
-                F.col(f"{c}__b").alias("null_before"),
-                F.col(f"{c}__a").alias("null_after"),
-            )
+                F.count_if(F.col(c) == placeholder).alias("placeholder_rows"),
+                F.count_if(F.col(c).isNull()).alias("null_before"),
+                F.count_if(repaired(c).isNull()).alias("null_after"),
+            ).alias(c)
             for c in ORDER_TIMESTAMPS
         ]
     )
+    return _rows_of_structs(counts)
 
 
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
