@@ -11,8 +11,12 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
     re.DOTALL,
 )
+#: The same where a quote was never closed: a tag ends at the next bracket.
+UNQUOTED = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|<[!?/][^>]*+>", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
+#: Names of what an element is about rather than what it is, such as the topics of an article.
+TOPIC = re.compile(r"\b(category|tag|tags|post|page|author|format|topic|term|type|status)-[^\s\"']+", re.IGNORECASE)
 
 #: Tags within a line of text; all others end a block.
 INLINE = frozenset(
@@ -42,13 +46,37 @@ class Block:
 
 
 def tag_features(tag: str, attributes: str) -> frozenset[str]:
-    """A tag's name and the words of its class, id and role."""
+    """A tag's name and the words of its class, id and role.
+
+    Names on the page as a whole say which parts it has, not what a block is, so they don't count.
+    """
     found = {f"<{tag}>"}
-    for value in NAMED.findall(attributes):
-        found.update(WORD.findall(html.unescape(value).lower()))
+    if tag not in ("html", "body"):
+        for value in NAMED.findall(attributes):
+            found.update(WORD.findall(TOPIC.sub(r"\1", html.unescape(value)).lower()))
     return frozenset(found)
 
 
+def next_markup(page: str, at: int, last: int, pattern: re.Pattern) -> tuple[re.Match | None, re.Pattern]:
+    """The next tag or comment, and the pattern to go on with. ``last`` is where the last bracket closes.
+
+    Each place is tried once. A tag that only fails for an open quote would read on to the end of the page, and so
+    would all later ones; from there on, quotes are ignored.
+    """
+    while (at := page.find("<", at)) >= 0:
+        if at > last and not page.startswith("<!--", at):
+            at = page.find("<!--", at)
+            return (pattern.match(page, at) if at >= 0 else None), pattern
+        found = pattern.match(page, at)
+        if not found and pattern is MARKUP and page[at + 1 : at + 2].isalpha() | page.startswith("</", at):
+            found = UNQUOTED.match(page, at)
+            pattern = UNQUOTED if found else pattern
+        if found:
+            return found, pattern
+        at += 1
+    return None, pattern
+
+
 def leaf_blocks(page: str | None) -> list[Block]:
     """All blocks of a page in order, those without text left out; none for a null page.
 
@@ -82,8 +110,9 @@ def leaf_blocks(page: str | None) -> list[Block]:
             if last == tag:
                 return
 
+    last, pattern = page.rfind(">"), MARKUP
     while at < len(page):
-        found = MARKUP.search(page, at)
+        found, pattern = next_markup(page, at, last, pattern)
         text = page[at : found.start() if found else len(page)]
         if stack[-1][0] == "head" and text.strip():
             close("head")
@@ -107,8 +136,8 @@ def leaf_blocks(page: str | None) -> list[Block]:
             continue
         elif tag in RAW:
             # Up to the closing tag, whatever looks like a tag is content.
-            ends = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
-            at = ends.end() if ends else len(page)
+            ends = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
+            at = page.find(">", ends.end()) + 1 if ends and ends.end() <= last else len(page)
         elif tag not in VOID:
             if tag in SELF_CLOSING and stack[-1][0] == tag:
                 close(tag)

@@ -30,6 +30,8 @@ ASIDE_NAMES = (
     "navigation footer header masthead cookie consent notice alert popup newsletter subscribe signup "
     "form search login breadcrumb breadcrumbs widget toolbar pagination tags recommended"
 ).split()
+#: Names that only lay out a page and stand around anything.
+LAYOUT_NAMES = "wrapper row col container grid inner outer wrap layout site block group section box column panel".split()
 COMMENT_NAMES = "comment comments reply replies respond discussion disqus thread".split()
 
 
@@ -37,7 +39,9 @@ def text_features(block: Block) -> Iterator[str]:
     """The shape of a block's text: its length, share of links, and ending."""
     size = len(block.text)
     yield f"length {min(size.bit_length(), 10)}"
-    yield f"linked {min(4, 4 * block.linked // max(size, 1))}"
+    # Links beside an article are menus; in it they may be what it lists.
+    inside = "inside" if block.around & {"<article>", "<main>"} else "outside"
+    yield f"linked {min(4, 4 * block.linked // max(size, 1))} {inside}"
     yield "sentence" if block.text[-1] in ".!?" else "no sentence"
 
 
@@ -154,12 +158,16 @@ class PageWriter:
     def aside(self) -> None:
         """A menu, notice, advert, form or the like."""
         kind = self.chance.random()
+        linked = self.chance.random() < 0.4
         if kind < 0.3:
             tag = self.chance.choice(["nav", "header", "footer", "aside", "form"])
             self.parts.append(f"<{tag}>")
+        elif linked and kind < 0.5:
+            # Links in a row need no telling name.
+            tag = self.box(LAYOUT_NAMES)
         else:
             tag = self.box(ASIDE_NAMES)
-        if self.chance.random() < 0.4:
+        if linked:
             self.links()
         else:
             for _ in range(self.chance.randint(1, 3)):
@@ -178,12 +186,20 @@ class PageWriter:
 
     def article(self) -> None:
         kind = self.chance.random()
-        if kind < 0.6:
+        if kind < 0.5:
             tag = self.chance.choice(["article", "article", "main"])
             self.parts.append(f"<{tag}>")
-        else:
+        elif kind < 0.75:
             tag = self.box(ARTICLE_NAMES, "div section article")
+        else:
+            tag = self.box(LAYOUT_NAMES)
         self.block("h1", self.words(3, 12), True)
+        if kind < 0.5 and self.chance.random() < 0.2:
+            # An article may be a list of links.
+            self.parts.append("<ul>")
+            for _ in range(self.chance.randint(2, 9)):
+                self.block("li", f'<a href="/">{self.words(1, 12)}</a>', True)
+            self.parts.append("</ul>")
         for _ in range(self.chance.randint(1, 12)):
             kind = self.chance.random()
             if kind < 0.75:
@@ -206,6 +222,8 @@ def labelled_pages(count: int = TRAINING_PAGES, seed: int = 7) -> list[tuple[str
         page.parts.append("<html><body>")
         for _ in range(chance.randint(0, 3)):
             page.aside()
+        for _ in range(chance.randint(0, 3)):
+            page.box(LAYOUT_NAMES)
         page.article()
         if chance.random() < 0.3:
             page.comments()

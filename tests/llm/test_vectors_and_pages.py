@@ -1,4 +1,7 @@
+import time
+
 import numpy as np
+import pytest
 
 from orderlake.llm import html_text
 from orderlake.llm.html_blocks import leaf_blocks
@@ -48,3 +51,44 @@ def test_main_text_on_unseen_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, "<article><p>One two.</p></article>")], "page_id long, html string")
     texts = {r["page_id"]: r["text"] for r in html_text.extract_text(pages, labeller).collect()}
     assert texts == {1: "", 2: "One two."}
+
+
+HEADING = "<h1>A heading</h1>"
+STORY = "<p>First words of the story, which go on for a while.</p><p>Second part of it, and then it ends.</p>"
+TEXT = "A heading First words of the story, which go on for a while. Second part of it, and then it ends."
+MENU = '<ul><li><a href="/">One</a></li><li><a href="/">Two words</a></li><li><a href="/">Three</a></li></ul>'
+
+# Written by hand for this test in the layouts of common page systems, apart from the pages the model learns from.
+LAYOUTS = {
+    "columns": f'<body><div class="wrapper"><div class="row"><div class="col-8">{HEADING}{STORY}</div></div></div>',
+    "names on the body": f'<body class="social-share-enabled ads-on"><main>{HEADING}{STORY}</main></body>',
+    "topics": f'<nav>{MENU}</nav><article class="post category-advertisement tag-comment">{HEADING}{STORY}</article>',
+    "wiki": '<body class="ltr"><div id="mw-head"><div id="p-personal"><ul><li><a href="/l">Log in</a></li></ul></div>'
+    f'</div><div id="content"><h1 id="firstHeading">A heading</h1><div id="bodyContent">{STORY}</div></div>'
+    f'<div id="mw-navigation">{MENU}</div><div id="footer"><ul><li>Last edited on 3 May.</li></ul></div></body>',
+    "blog": f'<body class="home"><header id="masthead"><a href="/">My site</a></header><main id="main"><article '
+    f'class="post-12 type-post hentry"><h1 class="entry-title">A heading</h1><div class="entry-content">{STORY}</div>'
+    f'</article><div id="comments"><ol><li class="comment"><p>Nice post, thanks.</p></li></ol></div></main>'
+    f'<aside class="widget-area">{MENU}</aside></body>',
+    "table": f"<table><tr><td width=120>{MENU}</td><td>{HEADING}{STORY}</td></tr></table>",
+    "bare": HEADING + STORY,
+}
+
+
+def test_main_text_in_common_layouts():
+    labeller = html_text.trained_labeller()
+    assert {name: labeller.main_text(page) for name, page in LAYOUTS.items()} == dict.fromkeys(LAYOUTS, TEXT)
+    listing = f"<nav>{MENU}</nav><article>{HEADING}{MENU}</article><footer><p>Imprint</p></footer>"
+    assert labeller.main_text(listing) == "A heading One Two words Three"
+
+
+@pytest.mark.parametrize("part", ['<a "', "<a ", "<a '\"", '<p title="x>', "<script ", "<!-", "<!--", "<a b='c' ", "<"])
+def test_broken_markup_takes_time_in_proportion(part):
+    start = time.process_time()
+    leaf_blocks(part * (400_000 // len(part)))
+    assert time.process_time() - start < 5
+
+
+def test_text_after_an_open_quote():
+    page = "<p title='a>b'>one</p><p title=\"x>two</p><p>three</p>"
+    assert [b.text for b in leaf_blocks(page)] == ["one", "two", "three"]
