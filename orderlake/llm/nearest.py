@@ -4,7 +4,8 @@ Every vector's distances to some pivots are worked out once. By the triangle ine
 difference between a query's and a candidate's distance to the same pivot is a lower bound on the
 distance between the two, which with their lengths bounds their inner product from above. Candidates
 are evaluated in the order of that bound until no bound reaches the k-th best product, so the result is
-exact. Candidates and queries meet in blocks.
+exact. Candidates and queries meet in blocks. A query's k-th best product with a small sample of all vectors goes
+with it, so a block without anything better is passed over after a look at its bounds.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.stored import read_table
+from orderlake.llm.stored import read_table, stored
 
 PIVOTS = 32
+#: Vectors that every query is compared with first.
+SAMPLE = 1024
 #: Vectors in a block of candidates and of queries.
 CANDIDATE_BLOCK, QUERY_BLOCK = 1024, 512
 #: Bytes of queries sent to every executor at a time; more queries take more passes.
@@ -29,7 +32,7 @@ STEP = 256
 #: Sums below this are exact in double precision.
 EXACT = 2.0**53
 
-BLOCK = "block bigint, size int, ids binary, vectors binary"
+BLOCK = "size int, ids binary, vectors binary, to_pivots binary"
 
 
 def all_finite(vector: str) -> Column:
@@ -46,19 +49,23 @@ def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.where("vec_id is not null and size(vector) > 0").where(all_finite("vector"))
 
 
-def in_blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Pack vectors of equal length into blocks of at most ``rows``, numbered in no order."""
+def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(((vectors[:, None, :] - pivots[None]) ** 2).sum(2))
+
+
+def in_blocks(vectors: DataFrame, rows: int, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Pack vectors of equal length into blocks of at most ``rows``, with their distances to the pivots."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
 
         def block(size: int) -> pa.RecordBatch:
             ids, values = map(np.concatenate, zip(*waiting.pop(size), strict=True))
-            data = [[int(ids[0])], [size], [ids.tobytes()], [values.tobytes()]]
-            types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+            to_pivots = distances(values, pivots.get(size, np.empty((0, size))))
+            data = [[x.tobytes()] for x in (ids, values, to_pivots)]
             return pa.record_batch(
-                [pa.array(x, t) for x, t in zip(data, types, strict=True)],
-                ["block", "size", "ids", "vectors"],
+                [pa.array([size], pa.int32()), *(pa.array(x, pa.binary()) for x in data)],
+                ["size", "ids", "vectors", "to_pivots"],
             )
 
         for batch in batches:
@@ -79,38 +86,71 @@ def in_blocks(vectors: DataFrame, rows: int) -> DataFrame:
     return vectors.mapInArrow(pack, BLOCK)
 
 
-def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(((vectors[:, None, :] - pivots[None]) ** 2).sum(2))
+def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's ids, vectors and distances to the pivots."""
+    ids = np.frombuffer(row["ids"], np.int64)
+    vectors, to_pivots = (np.frombuffer(row[c], np.float64).reshape(len(ids), -1) for c in ("vectors", "to_pivots"))
+    return ids, vectors, to_pivots
+
+
+def products(vectors: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products as doubles, and what each lacks to the exact whole number.
+
+    Only products of whole numbers too large for doubles lack anything; these are added up without rounding.
+    """
+    scores, rest = vectors @ query, np.zeros(len(vectors), np.int64)
+    largest = np.abs(vectors).max(1) * np.abs(query).max() * len(query)
+    if (largest >= EXACT).any() and (query == np.floor(query)).all():
+        numbers = [int(x) for x in query]
+        for i in np.flatnonzero(largest >= EXACT):
+            if (vectors[i] == np.floor(vectors[i])).all():
+                exact = sum(int(x) * y for x, y in zip(vectors[i], numbers, strict=True))
+                scores[i] = float(exact)
+                rest[i] = exact - int(scores[i])
+    return scores, rest
+
+
+def least_scores(
+    ids: np.ndarray, queries: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int
+) -> np.ndarray:
+    """For each query, a score that at least ``k`` vectors of the sample reach; minus infinity if there are fewer."""
+    if len(sample) <= k:
+        return np.full(len(ids), -np.inf)
+    lengths = np.sqrt((queries**2).sum(1))[:, None] * np.sqrt((sample**2).sum(1))
+    scores = queries @ sample.T - 1e-12 * lengths
+    scores[ids[:, None] == sample_ids] = -np.inf
+    return np.partition(scores, -k, axis=1)[:, -k]
 
 
 def best_in_block(
     query_id: int,
     query: np.ndarray,
     to_pivots: np.ndarray,
-    ids: np.ndarray,
-    vectors: np.ndarray,
-    squares: np.ndarray,
-    table: np.ndarray,
+    least: float,
+    block: tuple[np.ndarray, np.ndarray, np.ndarray],
     k: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` candidates with the highest inner products, ties to smaller ids."""
-    others = ids != query_id
-    square = float(query @ query)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Ids and products of the ``k`` best candidates that reach ``least``, ties to smaller ids.
+
+    The last number says how many candidates were evaluated.
+    """
+    ids, vectors, table = block
+    square, squares = float(query @ query), np.einsum("ij,ij->i", vectors, vectors)
     apart = np.abs(table - to_pivots).max(1) if table.shape[1] else np.zeros(len(ids))
     # The slack covers the rounding of square roots and squares.
     bounds = (square + squares - apart**2) / 2 + 1e-9 * (square + squares) + 1e-9
-    order = np.argsort(-bounds, kind="stable")
-    order = order[others[order]]
-    found, scores = np.empty(0, np.int64), np.empty(0)
+    order = np.flatnonzero((ids != query_id) & ~(bounds < least))
+    order = order[np.argsort(-bounds[order], kind="stable")]
+    found, scores, rest = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
     for start in range(0, len(order), STEP):
         if len(found) == k and bounds[order[start]] < scores[-1]:
-            break
+            return found, scores, rest, start
         step = order[start : start + STEP]
-        found = np.concatenate([found, ids[step]])
-        scores = np.concatenate([scores, vectors[step] @ query])
-        best = np.lexsort([found, -scores])[:k]
-        found, scores = found[best], scores[best]
-    return found, scores
+        more, more_rest = products(vectors[step], query)
+        found, scores, rest = map(np.concatenate, ((found, ids[step]), (scores, more), (rest, more_rest)))
+        best = np.lexsort([found, -rest, -scores])[:k]
+        found, scores, rest = found[best], scores[best], rest[best]
+    return found, scores, rest, len(order)
 
 
 def top_k(
@@ -125,64 +165,65 @@ def top_k(
 
     Both tables have ``vec_id`` and ``vector``; other columns are ignored. A query isn't compared with
     rows of its own id, nor vectors with those of another length. Ties go to smaller ids. Vectors that
-    are null or empty or hold a null or non-finite value take no part. ``score`` is a double, exact for
-    whole numbers whose products sum to less than 2**53; larger ones raise an error.
+    are null or empty or hold a null or non-finite value take no part. ``score`` is a double; for vectors of
+    whole numbers, ``score`` and ``rest`` (long) add up to the exact product, however large, and ranks follow it.
     """
     candidates = usable(vectors, vec_id, vector)
     asked = usable(queries, vec_id, vector)
-    chosen = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    by_size: dict[int, list[list[float]]] = {}
+    # A sample of bounded size; its first vectors are the pivots.
+    chosen = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, pivots)).collect()
+    ids_of: dict[int, list[int]] = {}
+    sample_of: dict[int, list[list[float]]] = {}
     for row in chosen:
-        by_size.setdefault(len(row["vector"]), []).append(row["vector"])
-    tables = {size: np.array(rows) for size, rows in by_size.items()}
+        ids_of.setdefault(len(row["vector"]), []).append(row["vec_id"])
+        sample_of.setdefault(len(row["vector"]), []).append(row["vector"])
+    samples = {size: (np.array(ids_of[size]), np.array(rows)) for size, rows in sample_of.items()}
+    tables = {size: sample[:pivots] for size, (_, sample) in samples.items()}
 
     totals = asked.agg(F.coalesce(F.sum(F.size("vector") * 8), F.lit(0)).alias("bytes")).first()
     passes = -(-totals["bytes"] // PASS_BYTES)
-    blocks = in_blocks(candidates, CANDIDATE_BLOCK)
+    blocks = in_blocks(candidates, CANDIDATE_BLOCK, tables)
+    if passes > 1:
+        blocks = stored(blocks, "vector-blocks")
+
+    def compare_with_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = []
+            for row in batch.to_pylist():
+                ids, queries, _ = unpacked(row)
+                sample_ids, sample = samples.get(row["size"], (np.empty(0, np.int64), np.empty((0, row["size"]))))
+                least.append(least_scores(ids, queries, sample_ids, sample, k).tobytes())
+            yield batch.append_column("least", pa.array(least, pa.binary()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["query_id", "vec_id", "score", "rest"]
         for batch in batches:
             for row in batch.to_pylist():
-                size = row["size"]
-                ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                own, asked = (
-                    np.frombuffer(row[c], np.float64).reshape(-1, size) for c in ("vectors", "queries")
-                )
-                if np.abs(own).max() * np.abs(asked).max() * size >= EXACT:
-                    raise ValueError("inner products are too large to be exact")
-                pivot = tables.get(size, np.empty((0, size)))
-                table, to_pivots = distances(own, pivot), distances(asked, pivot)
-                squares = (own**2).sum(1)
-                columns: list[list[np.ndarray]] = [[], [], []]
-                for q, vector, to_pivot in zip(query_ids, asked, to_pivots, strict=True):
-                    found, scores = best_in_block(
-                        q, vector, to_pivot, ids, own, squares, table, k
-                    )
-                    for column, values in zip(
-                        columns, (np.full(len(found), q), found, scores), strict=True
-                    ):
+                block = unpacked(row)
+                query_ids, queries, to_pivots = unpacked(row["asked"])
+                columns: list[list[np.ndarray]] = [[], [], [], []]
+                for q, query, to_pivot, least in zip(
+                    query_ids, queries, to_pivots, np.frombuffer(row["asked"]["least"]), strict=True
+                ):
+                    found, scores, rest, _ = best_in_block(q, query, to_pivot, least, block, k)
+                    own = (np.full(len(found), q), found, scores, rest)
+                    for column, values in zip(columns, own, strict=True):
                         column.append(values)
-                yield pa.record_batch(
-                    [pa.array(np.concatenate(c)) for c in columns], ["query_id", "vec_id", "score"]
-                )
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in columns], names)
 
-    result = "query_id bigint, vec_id bigint, score double"
+    result = "query_id bigint, vec_id bigint, score double, rest bigint"
     found = vectors.sparkSession.createDataFrame([], result)
     for turn in range(passes):
         own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == turn)
-        query_blocks = in_blocks(own, QUERY_BLOCK).select(
-            "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
-        )
+        query_blocks = in_blocks(own, QUERY_BLOCK, tables).mapInArrow(compare_with_sample, f"{BLOCK}, least binary")
         # Each block of these queries meets each block of candidates of the same vector length.
-        pairs = blocks.join(F.broadcast(query_blocks), "size")
-        found = found.union(
-            pairs.select("size", "ids", "vectors", "query_ids", "queries").mapInArrow(search, result)
-        )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        asked_blocks = query_blocks.select("size", F.struct("ids", "vectors", "to_pivots", "least").alias("asked"))
+        found = found.union(blocks.join(F.broadcast(asked_blocks), "size").mapInArrow(search, result))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("rest"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        .select("query_id", "rank", "vec_id", "score", "rest")
     )
 
 
@@ -194,5 +235,5 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     vectors = rows.where(all_finite("embedding")).select("vec_id", whole.alias("vector"))
     return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10).select(
-        "query_id", "rank", "vec_id", F.col("score").cast("bigint").alias("score")
+        "query_id", "rank", "vec_id", (F.col("score").cast("bigint") + F.col("rest")).alias("score")
     )

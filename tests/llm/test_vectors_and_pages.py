@@ -3,7 +3,7 @@ import time
 import numpy as np
 import pytest
 
-from orderlake.llm import html_text
+from orderlake.llm import html_text, nearest
 from orderlake.llm.html_blocks import leaf_blocks
 from orderlake.llm.nearest import top_k
 
@@ -23,6 +23,43 @@ def test_top_k_equals_brute_force(spark):
     assert {r["query_id"] for r in found} == {0, 100, 200}
 
 
+def test_products_of_large_vectors_are_exact(spark):
+    # One outlier among small vectors, and products that differ only beyond the precision of doubles.
+    rows = [(i, [float(i), 1.0]) for i in range(1, 40)] + [(100, [2.0**40, 3.0]), (101, [2.0**21, 2.0**40 + 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_k(table, table.where("vec_id in (5, 100)"), 45).collect()
+    for query in (5, 100):
+        own = {i: [int(x) for x in v] for i, v in rows}
+        exact = {i: v[0] * own[query][0] + v[1] * own[query][1] for i, v in own.items() if i != query}
+        best = sorted(exact, key=lambda i: (-exact[i], i))
+        got = sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])
+        assert [(r["vec_id"], int(r["score"]) + r["rest"]) for r in got] == [(i, exact[i]) for i in best]
+
+
+def test_few_candidates_are_evaluated():
+    chance = np.random.default_rng(6)
+    centres = chance.normal(0, 40, (20, 16))
+    vectors = np.concatenate([c + chance.normal(0, 1, (100, 16)) for c in centres])
+    ids, pivots = np.arange(len(vectors)), vectors[::63]
+    table = nearest.distances(vectors, pivots)
+    least = nearest.least_scores(ids, vectors, ids[::7], vectors[::7], 10)
+    evaluated = 0
+    for start in range(0, len(ids), 500):
+        part = slice(start, start + 500)
+        for q in range(0, len(ids), 100):
+            block = ids[part], vectors[part], table[part]
+            found, scores, _, seen = nearest.best_in_block(q, vectors[q], table[q], least[q], block, 10)
+            wanted = [i for i in ids[part] if i != q and vectors[i] @ vectors[q] >= least[q]]
+            assert set(sorted(wanted, key=lambda i: -vectors[i] @ vectors[q])[:10]) <= {*found.tolist()}
+            evaluated += seen
+    assert evaluated < 0.5 * len(ids) * 20
+
+
+def test_no_vectors(spark):
+    table = spark.createDataFrame([], "vec_id long, vector array<double>")
+    assert top_k(table, table, 3).count() == 0
+
+
 def test_blocks_of_broken_pages():
     page = "<p>a<b>b</b>&amp; <br>c<script>'<p>x'</script><p>d<!-- <p>e --> f</div><li>g &lt"
     assert [b.text for b in leaf_blocks(page)] == ["ab&", "c", "d f", "g <"]
