@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.stored import read_table, stored
@@ -23,6 +23,9 @@ from orderlake.llm.stored import read_table, stored
 LENGTH = 100
 #: Bytes whose hash places a sample.
 SAMPLE_BYTES = 32
+#: Bits in a sample's place for the number of its strings, and for its distance from the first one's start.
+COUNT_BITS = 12
+COUNT_MASK = (1 << COUNT_BITS) - 1
 #: Samples whose contexts are sorted together, give or take a bucket.
 BLOCK_ROWS = 20_000
 #: Samples in the largest bucket that is sorted in one piece.
@@ -43,6 +46,14 @@ def in_columns(rows: list[tuple], types: list[pa.DataType], names: list[str]) ->
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)
 
 
+def start_of(place: str) -> Column:
+    return F.shiftright(place, 2 * COUNT_BITS)
+
+
+def strings_at(place: str) -> Column:
+    return F.shiftright(place, COUNT_BITS).bitwiseAND(F.lit(COUNT_MASK))
+
+
 def with_text_key(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key`` (a checksum that tells apart rows sharing an id) and ``text`` as bytes."""
     text = F.col("text").cast("binary")
@@ -92,7 +103,7 @@ def samples(text: np.ndarray, powers: Powers, length: int) -> tuple[np.ndarray,
     count = np.diff(np.concatenate([first, [len(chosen)]]))
     at = chosen[first]
     whole = (sums[first + count + length - 1] - sums[first]) * down[first]
-    shape = (count * 256 + at - first).astype(np.uint64)
+    shape = (count << COUNT_BITS | (at - first)).astype(np.uint64)
     # Equal hashes count as equal strings later on, so these keep all their bits.
     return grams[at] >> np.uint64(16), mixed(whole + shape * LETTERS[7]), at, first, count
 
@@ -119,7 +130,7 @@ def cover_samples(docs: DataFrame, length: int) -> DataFrame:
     """``bucket``, ``strings`` (hashes), ``doc_id``, ``text_key``, ``place`` and ``known`` of every sample.
 
     ``place`` packs the first string's start, the number of strings and the sample's distance from the
-    start, seven bits each for the last two.
+    start, ``COUNT_BITS`` each for the last two.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +142,7 @@ def cover_samples(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, key, text in zip(ids, keys, batch.column(2), strict=True):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 bucket, strings, at, first, count = samples(data, powers, length)
-                place = first << 14 | count << 7 | (at - first)
+                place = first << 2 * COUNT_BITS | count << COUNT_BITS | (at - first)
                 own = (np.full(len(at), value, np.int64) for value in (doc_id, key))
                 for column, values in zip(columns, (bucket, strings, *own, place), strict=True):
                     column.append(values.astype(np.int64))
@@ -198,7 +209,7 @@ def repeated_strings(
 def strings_around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """``bucket``, ``doc_id``, ``text_key``, ``place`` and ``text``: the strings that samples stand for."""
     places = places.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("bucket", "place")).alias("places"))
-    slices = with_text_key(docs).join(places.hint("merge"), ["doc_id", "text_key"])
+    slices = with_text_key(docs).join(places, ["doc_id", "text_key"])
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +219,7 @@ def strings_around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame
                 doc_id, key, text = doc_id.as_py(), key.as_py(), text.as_py()
                 for at in places.as_py():
                     place = at["place"]
-                    first, count = place >> 14, place >> 7 & 127
+                    first, count = place >> 2 * COUNT_BITS, place >> COUNT_BITS & COUNT_MASK
                     rows.append((at["bucket"], doc_id, key, place, text[first : first + count + length - 1]))
                 if len(rows) * length > BATCH_BYTES:
                     yield in_columns(rows, types, SLICE_NAMES)
@@ -230,8 +241,8 @@ def repeats_by_string(docs: DataFrame, places: DataFrame, length: int) -> DataFr
     slices = stored(strings_around(docs, places, length), "common-surroundings")
     string = F.substring("text", F.col("offset") + 1, F.lit(length))
     strings = (
-        slices.withColumn("offset", F.explode(F.expr("sequence(0, ((place >> 7) & 127) - 1)")))
-        .withColumn("start", F.expr("(place >> 14) + offset"))
+        slices.withColumn("offset", F.explode(F.sequence(F.lit(0), strings_at("place") - 1)))
+        .withColumn("start", start_of("place") + F.col("offset"))
         .select(
             F.xxhash64(string).alias("low"),
             F.xxhash64(F.lit(1), string).alias("high"),
@@ -246,7 +257,7 @@ def repeats_by_string(docs: DataFrame, places: DataFrame, length: int) -> DataFr
         .drop("last")
     )
     return (
-        strings.join(earliest.hint("merge"), ["low", "high"])
+        strings.join(earliest, ["low", "high"])
         .where("at > first")
         .select("at.*", (F.col("at.start") + length).alias("end"))
     )
@@ -257,7 +268,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Ranges of one document may overlap.
     """
-    start, count = F.expr("place >> 14"), F.expr("(place >> 7) & 127")
+    start, count = start_of("place"), strings_at("place")
     seen = cover_samples(docs, length)
     # Equal strings around equal samples: all but the first are repeated. Only buckets where the
     # strings differ have anything left to compare.
@@ -286,7 +297,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = columns[:, order]
             once = np.append(True, (columns[:, 1:] != columns[:, :-1]).any(0))
             buckets, ids, keys, place = columns[:, once]
-            first, counts, before = place >> 14, place >> 7 & 127, place & 127
+            first, counts, before = place >> 2 * COUNT_BITS, place >> COUNT_BITS & COUNT_MASK, place & COUNT_MASK
             texts = block["text"].take(pa.array(order[once])).to_pylist()
             found = repeated_strings(buckets, texts, before, counts, length)
             rows, offsets = np.nonzero(found[:, ::-1])
@@ -329,8 +340,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ordered by a checksum. Rows that share id and text are one document and get equal results. Returns ``doc_id``,
     ``n_bytes``, ``removed`` (sorted byte ranges, end exclusive, apart from each other) and ``kept``, the
     other bytes. A null text counts as empty; rows without an id stay whole and repeat nothing.
-    Other columns are ignored.
+    Other columns are ignored. ``length`` is at least SAMPLE_BYTES and less than 4096.
     """
+    if not SAMPLE_BYTES <= length < SAMPLE_BYTES + COUNT_MASK:
+        raise ValueError(f"strings of {length} bytes can't be compared")
     ranges = repeated_ranges(docs, length)
     spans = ranges.groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
@@ -364,7 +377,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield in_columns(rows, types, KEPT_NAMES)
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
-    joined = texts.join(spans.hint("merge"), ["doc_id", "text_key"], "left")
+    joined = texts.join(spans, ["doc_id", "text_key"], "left")
     return joined.drop("text_key").mapInArrow(remove, schema)
 
 

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -56,16 +57,16 @@ def test_rows_without_id_and_empty_tables(documents):
     assert without_repeats(documents([])).count() == 0
 
 
-def without_seen(texts):
-    """Brute force: what is left of each text without strings of 100 bytes that started before."""
+def without_seen(texts, length=100):
+    """Brute force: what is left of each text without strings of so many bytes that started before."""
     seen, left = set(), []
     for text in texts:
         data = (text or "").encode()
         stays = [True] * len(data)
-        for start in range(len(data) - 99):
-            if data[start : start + 100] in seen:
-                stays[start : start + 100] = [False] * 100
-            seen.add(data[start : start + 100])
+        for start in range(len(data) - length + 1):
+            if data[start : start + length] in seen:
+                stays[start : start + length] = [False] * length
+            seen.add(data[start : start + length])
         left.append(bytes(b for b, stay in zip(data, stays, strict=True) if stay))
     return left
 
@@ -93,6 +94,19 @@ def test_repeated_strings_equal_brute_force(documents):
     assert [kept[i] for i in range(len(texts))] == without_seen(texts)
 
 
+@pytest.mark.parametrize("length", [32, 50, 200, 380])
+def test_repeated_strings_of_other_lengths(documents, length):
+    texts = texts_of_shared_parts()
+    kept = {r["doc_id"]: bytes(r["kept"]) for r in without_repeats(documents(texts), length).collect()}
+    assert [kept[i] for i in range(len(texts))] == without_seen(texts, length)
+
+
+def test_lengths_that_cannot_be_compared_are_refused(documents):
+    for length in (0, 31, 5000):
+        with pytest.raises(ValueError):
+            without_repeats(documents(["text"]), length)
+
+
 def test_repeated_strings_of_rows_that_share_ids(documents):
     texts = texts_of_shared_parts()
     # Every third row comes twice, and two texts at a time share an id.
