@@ -16,8 +16,8 @@ from orderlake.llm.stored import read_table
 
 #: Known digests sent to every executor at most; with more of them the join is left to Spark.
 BROADCAST_DIGESTS = 100_000
-#: A line that only says whose the work is.
-COPYRIGHT_LINE = r"(?im)^[^\S\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
+#: A line that only says whose the work is, also inside a comment of program text.
+COPYRIGHT_LINE = r"(?im)^[ \t\r\f#*/;%!-]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$"
 #: Other spellings of the same words, in canonical text.
 SAME_WORDS = {
     "licence": "license",

@@ -99,6 +99,19 @@ def test_licences(documents):
     assert found == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
 
 
+def test_every_known_text_is_found_whole_and_in_comments(documents):
+    marks = ["# ", " * ", "// ", ""]
+    owner = "Copyright (c) 2001 Somebody"
+    cases = [
+        (licence, "\n".join(mark + line for line in [owner, "", *text.strip().split("\n")]))
+        for licence, text in licence_texts.TEXTS
+        for mark in marks
+    ]
+    found = {r["doc_id"]: r["licence"] for r in licences.scan_licences(documents([t for _, t in cases])).collect()}
+    assert [found[i] for i in range(len(cases))] == [licence for licence, _ in cases]
+    assert licences.scan_licences(documents([])).count() == 0
+
+
 @pytest.mark.skipif(not COMMON_LICENCES.is_dir(), reason="needs the system's licence texts")
 def test_long_licences(documents):
     files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
