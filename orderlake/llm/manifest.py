@@ -181,6 +181,8 @@ def document_manifest(docs: DataFrame, changed_text: Column) -> DataFrame:
         leaf(F.col("text")).alias("leaf"),
         F.when(~changed_text.eqNullSafe(F.col("text")), leaf(changed_text)).alias("changed"),
     )
+    # Sorting looks at its input twice; so it never reads the texts again.
+    leaves = stored(leaves, "manifest-leaves")
     found = manifest(leaves, F.col("source"), ["doc_id"], "doc_id", "changed")
     return found.select(
         "doc_id",

@@ -24,10 +24,18 @@ RANK_BITS = 52
 POOL_DOCUMENTS = 1000
 #: A source's ranks are counted in at most 2 to this power cells at once.
 CELL_BITS = 12
+#: Sources whose targets are sent to every executor at most; with more of them, joins are left to Spark.
+BROADCAST_SOURCES = 100_000
 #: White space of ASCII stands between words.
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 
 
+def beside(per_source: DataFrame) -> DataFrame:
+    """Mark a stored table of a row for each source for joins that leave a large source's documents where they are."""
+    few = per_source.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
+    return F.broadcast(per_source) if few else per_source
+
+
 def sized_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``doc_id``, ``source``, ``size`` in words (0 for null) and ``ticket``, a hash that stands in for chance."""
     size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), "")).cast("bigint")
@@ -95,7 +103,7 @@ def _sample_ends(ranked: DataFrame, sources: DataFrame, pool: int) -> DataFrame:
         cell = F.call_function("shiftright", F.col("rank") - F.col("low"), F.col("cell_bits"))
         inside = F.call_function("shiftright", F.col("rank") - F.col("low"), F.col("bits")) == 0
         cells = (
-            ranked.join(wide.drop("documents"), "number")
+            ranked.join(beside(wide.drop("documents")), "number")
             .where((F.col("rank") >= F.col("low")) & inside)
             .groupBy("number", "low", "cell_bits", "left", cell.alias("cell"))
             .agg(F.sum("words").alias("words"), F.count("*").alias("documents"))
@@ -121,7 +129,7 @@ def part_samples(units: DataFrame, sources: DataFrame, pool: int = POOL_DOCUMENT
     ``units`` has distinct ``number`` and ``ticket`` with ``words``. Larger units than the rest have no chance, all
     others the same one. After the ranked ones, one more is taken if that leaves the source nearer to its rest.
     """
-    candidates = units.join(sources.where("rest > 0").select("number", "rest"), "number")
+    candidates = units.join(beside(sources.where("rest > 0").select("number", "rest")), "number")
     fitting = (
         candidates.where(F.col("words") <= F.col("rest"))
         .groupBy("number", "rest")
@@ -131,13 +139,13 @@ def part_samples(units: DataFrame, sources: DataFrame, pool: int = POOL_DOCUMENT
     chance = F.col("rest") / F.col("fitting_words")
     sampled = fitting.where(F.col("fitting_words") > F.col("rest"))
     ranked = (
-        units.join(sampled.withColumn("chance", chance), "number")
+        units.join(beside(sampled.withColumn("chance", chance)), "number")
         .where(F.col("words") <= F.col("rest"))
         .select("number", "ticket", "words", pareto_rank(F.col("ticket"), F.col("chance")).alias("rank"))
     )
     ranked = stored(ranked, "ranked-documents")
     ends = _sample_ends(ranked, sampled, pool)
-    near_end = ranked.join(ends, "number").where(F.col("rank") >= F.col("low"))
+    near_end = ranked.join(beside(ends), "number").where(F.col("rank") >= F.col("low"))
     near_end = near_end.where(F.call_function("shiftright", F.col("rank") - F.col("low"), F.col("bits")) == 0)
 
     def fit_in(state: Column, unit: Column) -> Column:
@@ -153,12 +161,12 @@ def part_samples(units: DataFrame, sources: DataFrame, pool: int = POOL_DOCUMENT
     )
     fitted = stored(fitted.select("number", F.aggregate("pool", start, fit_in).alias("end")), "fitted-documents")
     taken = (
-        ranked.join(ends.select("number", "low"), "number")
+        ranked.join(beside(ends.select("number", "low")), "number")
         .where(F.col("rank") < F.col("low"))
         .select("number", "ticket")
         .unionByName(fitted.select("number", F.explode("end.tickets").alias("ticket")))
         .unionByName(
-            candidates.join(fitting.where(F.col("fitting_words") <= F.col("rest")).select("number"), "number")
+            candidates.join(beside(fitting.where(F.col("fitting_words") <= F.col("rest")).select("number")), "number")
             .where(F.col("words") <= F.col("rest"))
             .select("number", "ticket")
         )
@@ -170,7 +178,7 @@ def part_samples(units: DataFrame, sources: DataFrame, pool: int = POOL_DOCUMENT
         .select("number", (F.col("rest") - F.coalesce("had", F.lit(0))).alias("left"))
     )
     one_more = (
-        units.join(short.where("left > 0"), "number")
+        units.join(beside(stored(short.where("left > 0"), "unfilled-sources")), "number")
         .where(F.col("words") < 2 * F.col("left"))
         .join(taken, ["number", "ticket"], "left_anti")
         .groupBy("number")
@@ -197,7 +205,7 @@ def mixed(
     sources = stored(sources.withColumn("whole", whole).withColumn("rest", rest), "source-targets")
     named = sources.withColumnRenamed("source", "name")
     placed = stored(
-        sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name", "rest"), "placed-documents"
+        sized.join(beside(named), F.col("source").eqNullSafe(F.col("name"))).drop("name", "rest"), "placed-documents"
     )
     units = placed.where("size > 0").groupBy("number", "ticket").agg(F.sum("size").alias("words"))
     extra = part_samples(stored(units, "documents-to-sample"), sources).withColumn("extra", F.lit(1))
