@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from orderlake.operators import (
     analytics,
     approx,
+    backlog,
     baskets,
+    buyers,
+    cash_flow,
     cohorts,
     current_state,
     forecast,
@@ -24,14 +27,15 @@ from orderlake.operators import (
     models,
     order_mart,
     quality,
+    recommend,
     reports,
     review_words,
     silver,
     stage_times,
 )
 from orderlake.operators.bronze import bronze_orders, month_folder_counts
-from orderlake.functions.columns import month_range_number
-from orderlake.plans import current_orders, pipeline, retention
+from orderlake.functions.columns import month_range_number, strip_quotes
+from orderlake.plans import current_orders, pipeline, quality_gate, retention
 from orderlake.schemas import BRONZE_ORDERS, GOLD_SCHEMAS, MONTH_PARTITIONED, ORDER_MART, SILVER_SCHEMAS
 from orderlake.sources.layers import LayerStore, scratch_root
 from orderlake.sources.tables import read_raw_table, read_raw_tables
@@ -487,10 +491,15 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return cohorts.cohort_retention(_stored(spark, purchases, "silver", "monthly_purchases"))
 
 
+def _current_orders(spark: SparkSession, source_dir: str, ties: list[str] | None = None) -> DataFrame:
+    rows = current_state.clean_order_rows(_raw(spark, source_dir, "shop_orders"))
+    ties = ties or ["customer_id", "order_purchase_timestamp", "order_estimated_delivery_date"]
+    return current_state.latest_order_state_by(rows, ties)
+
+
 def order_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours spent on approval, handover and transport, per purchase month."""
-    rows = current_state.clean_order_rows(_raw(spark, source_dir, "shop_orders"))
-    orders = current_state.latest_order_state_by(rows, ["order_purchase_timestamp"])
+    orders = _current_orders(spark, source_dir, ["order_purchase_timestamp"])
     durations = stage_times.stage_durations(orders)
     return stage_times.order_stage_times(_stored(spark, durations, "silver", "stage_durations"))
 
@@ -521,3 +530,48 @@ def inactive_buyer_purge(
     store = _store(spark, "purge")
     pipeline.write_bronze(store, read_raw_tables(spark, source_dir))
     return retention.purge_inactive(store, cutoff)
+
+
+def buyer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's score by how recently, how often and for how much they bought."""
+    lifetime = customer_lifetime_summary(spark, source_dir)
+    return buyers.buyer_scores(_stored(spark, lifetime, "gold", "customer_lifetime"))
+
+
+def person_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A dimension of people with the periods in which they lived at each address, stored and read back."""
+    orders = _raw(spark, source_dir, "shop_orders").withColumn("customer_id", strip_quotes("customer_id"))
+    periods = buyers.address_periods(orders, customers_dedup(spark, source_dir))
+    return _stored(spark, periods, "gold", "person_addresses")
+
+
+def month_sales_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each purchase month's sales was delivered, and so known, in the months after it."""
+    return cash_flow.month_sales_completion(_fact(spark, source_dir))
+
+
+def installment_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments due per month and type, and what buyers still owe then."""
+    payments = _raw(spark, source_dir, "order_payments")
+    return cash_flow.installment_cash_flow(payments, _current_orders(spark, source_dir))
+
+
+def daily_order_backlog(
+    spark: SparkSession, source_dir: str, first: dt.date = dt.date(2016, 9, 1), last: dt.date = dt.date(2018, 10, 31)
+) -> DataFrame:
+    """Orders that waited for approval, handover or delivery at the end of each day."""
+    return backlog.daily_order_backlog(_current_orders(spark, source_dir), first, last)
+
+
+def raw_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set aside raw rows that are repeated, lack a key or refer to nothing; rows per table and outcome."""
+    store = _store(spark, "quality-gate")
+    return quality_gate.pass_raw_tables(store, read_raw_tables(spark, source_dir))
+
+
+def product_recommendations(
+    spark: SparkSession, source_dir: str, before: dt.datetime = dt.datetime(2018, 3, 1)
+) -> DataFrame:
+    """Ten products for each person who bought something before a time, from purchases before it alone."""
+    bought = recommend.person_products(_fact(spark, source_dir), _customers(spark, source_dir), before)
+    return recommend.recommended_products(_stored(spark, bought, "silver", "person_products"))

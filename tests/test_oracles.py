@@ -9,8 +9,11 @@ import pytest
 from orderlake import jobs
 from orderlake.operators import (
     analytics,
+    backlog,
     baskets,
     bronze,
+    buyers,
+    cash_flow,
     cohorts,
     current_state,
     gold,
@@ -20,7 +23,7 @@ from orderlake.operators import (
     silver,
     stage_times,
 )
-from orderlake.plans import retention
+from orderlake.plans import quality_gate, retention
 from orderlake.schemas import RAW_TABLES
 
 
@@ -84,6 +87,12 @@ CASES = {
     "customer_cohort_retention": cohorts.CUSTOMER_COHORT_RETENTION_SQL,
     "order_stage_times": stage_times.ORDER_STAGE_TIMES_SQL,
     "gold_order_mart": order_mart.ORDER_MART_SQL,
+    "raw_quality_gate": quality_gate.RAW_QUALITY_GATE_SQL,
+    "buyer_rfm_scores": buyers.BUYER_SCORES_SQL,
+    "person_address_history": buyers.ADDRESS_PERIODS_SQL,
+    "month_sales_completion": cash_flow.MONTH_SALES_COMPLETION_SQL,
+    "installment_cash_flow": cash_flow.INSTALLMENT_CASH_FLOW_SQL,
+    "daily_order_backlog": backlog.DAILY_ORDER_BACKLOG_SQL,
     "inactive_buyer_purge": retention.INACTIVE_BUYER_PURGE_SQL,
 }
 
