@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
@@ -34,6 +34,8 @@ BATCH_HASHES = 24
 BLOCK_ROWS, LARGEST_BLOCK = 128, 2048
 #: Small clusters are compared together, about so many classes in a group.
 PACK_ROWS = 200
+#: Bits of the filter that picks texts before they are moved, and how many of them make one of its rows.
+FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
 
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -194,6 +196,32 @@ def link_classes(
     return found
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` is in the only column of ``ids``, and a few others.
+
+    Each id sets one bit, found by its hash, of a filter that all tasks get. The filter has 8 MB whatever the
+    number of ids, so with very many of them more other rows pass; a join that follows leaves those out. Without the
+    filter, that join would move every text.
+    """
+
+    def place(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(doc_id).cast("bigint")), F.lit(FILTER_BITS))
+
+    bits = (
+        ids.select(place(ids.columns[0]).alias("place"))
+        .groupBy(F.expr(f"place div {ROW_BITS}").alias("filter_row"))
+        .agg(F.bitmap_construct_agg(F.col("place") % ROW_BITS).alias("bits"))
+    )
+    byte = F.conv(F.hex(F.expr(f"substring(bits, cast(place % {ROW_BITS} div 8 as int) + 1, 1)")), 16, 10)
+    return (
+        docs.withColumn("place", place("doc_id"))
+        .withColumn("filter_row", F.expr(f"place div {ROW_BITS}"))
+        .join(F.broadcast(bits), "filter_row")
+        .where(F.getbit(byte.cast("int"), (F.col("place") % 8).cast("int")) == 1)
+        .select(docs.columns)
+    )
+
+
 def similar_classes(
     docs: DataFrame, classes: DataFrame, percent: int, bands: int, miss: float
 ) -> DataFrame:
@@ -213,7 +241,7 @@ def similar_classes(
         .withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     )
     texts = (
-        docs.select("doc_id", "text")
+        likely_among(docs.select("doc_id", "text"), clusters.select("node"))
         .join(members, F.col("doc_id") == F.col("node"))
         .join(classes.select(F.col("class_id").alias("doc_id"), "set_id", "signature"), "doc_id")
         .select("doc_id", "component", "blocks", "side", "set_id", "signature", "text")

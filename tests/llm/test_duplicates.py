@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orderlake.llm import repeated_text
 from orderlake.llm.components import components
-from orderlake.llm.near_duplicates import near_duplicate_groups
+from orderlake.llm.near_duplicates import likely_among, near_duplicate_groups
 from orderlake.llm.repeated_text import without_repeats
 
 
@@ -50,6 +50,16 @@ def test_groups_equal_those_of_all_pairs(documents):
     assert [found[i]["component_id"] for i in range(len(texts))] == least_linked(sets, 85)
 
 
+def test_texts_are_picked_before_they_are_moved(spark):
+    docs = spark.range(20_000).selectExpr("cast(id as int) as doc_id", "concat('text ', id) as text")
+    wanted = spark.range(0, 20_000, 7)
+    picked = {r["doc_id"]: r["text"] for r in likely_among(docs, wanted).collect()}
+    assert set(range(0, 20_000, 7)) <= set(picked)
+    assert len(picked) < 2_900
+    assert picked[7] == "text 7"
+    assert likely_among(docs, wanted.limit(0)).count() == 0
+
+
 def test_rows_without_id_and_empty_tables(documents):
     rows = near_duplicate_groups(documents(["a b", "a b"], [None, 4])).collect()
     assert {(r["doc_id"], r["component_id"]) for r in rows} == {(None, None), (4, 4)}
