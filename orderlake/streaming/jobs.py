@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from orderlake.functions.columns import null_safe_key
+from orderlake.functions.columns import date_parts, null_safe_key
 from orderlake.operators import gold, silver
 from orderlake.operators.bronze import bronze_orders
 from orderlake.plans import current_orders
@@ -18,7 +18,7 @@ _COUNTS_SCHEMA = "customer_state string, year int, month int, n long, batch_id i
 
 _ROWS_SCHEMA = StructType(
     SILVER_SCHEMAS["silver_orders"].fields
-    + [StructField("bucket", IntegerType()), StructField("batch_id", IntegerType())]
+    + [StructField(name, IntegerType()) for name in ("bucket", "period", "batch_id")]
 )
 
 
@@ -239,44 +239,64 @@ def daily_orders_with_cutoff(
 
 
 def cumulative_sales_stream(
-    spark: SparkSession, fact_source: str, output: str, checkpoint: str, buckets: int = 64
+    spark: SparkSession, fact_source: str, output: str, checkpoint: str, buckets: int = 16
 ) -> StreamingQuery:
     """Customer running totals kept correct as fact rows stream in, late purchases included.
 
-    Rows are kept in a copy partitioned by a hash bucket of the customer id (and by micro-batch,
-    so a replayed batch overwrites rather than duplicates). Each micro-batch then recomputes the
-    running totals of only the buckets it touched, from all rows stored for them, and replaces
-    those bucket partitions of the result. A late purchase therefore corrects every later total
-    of its customer, and the result always equals the batch build over the rows seen so far.
+    Rows are kept in a copy partitioned by a hash bucket of the customer id, the purchase month and
+    the micro-batch, so a replayed batch overwrites rather than duplicates. In each bucket, a
+    micro-batch recomputes the totals from its earliest purchase month on, starting from what the
+    customers spent before, and replaces those months of the result. So purchases that arrive in order
+    rewrite the latest month alone, a late one corrects every later total of its customer, and the
+    result always equals the batch build over the rows seen so far.
     """
     fact = stored_stream(spark, fact_source, SILVER_SCHEMAS["silver_orders"])
     rows_path = f"{output}/_rows"
     result_path = f"{output}/totals"
+    bought = F.col("order_purchase_timestamp")
     bucket = F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
+    # Rows without a purchase time come first, as in the running total.
+    period = F.coalesce(F.year(bought) * 100 + F.month(bought), F.lit(0))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", bucket).withColumn("period", period)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keyed = batch.withColumn("bucket", bucket)
+        keyed = placed(batch)
         (
             keyed.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
+            .partitionBy("bucket", "period", "batch_id")
             .parquet(rows_path)
         )
-        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        if not touched:
+        starts = keyed.groupBy("bucket").agg(F.min("period").alias("first")).collect()
+        if not starts:
             return
-        stored = (
-            session.read.schema(_ROWS_SCHEMA)
-            .parquet(rows_path)
-            .where(F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+        changed, settled = F.lit(False), F.lit(False)
+        for start in starts:
+            own = F.col("bucket") == start["bucket"]
+            changed |= own & (F.col("period") >= start["first"])
+            settled |= own & (F.col("period") < start["first"])
+        stored = session.read.schema(_ROWS_SCHEMA).parquet(rows_path).where(F.col("batch_id") <= batch_id)
+        rows = stored.where(changed).select("customer_id", "order_id", bought, "total_price")
+        buyers = rows.select(F.col("customer_id").alias("buyer")).distinct()
+        # All that a customer spent before counts as one purchase, at the time of the last of them.
+        before = (
+            stored.where(settled)
+            .groupBy("customer_id")
+            .agg(F.max(bought).alias("order_purchase_timestamp"), F.sum("total_price").alias("total_price"))
+            .join(buyers, F.col("customer_id").eqNullSafe(F.col("buyer")), "left_semi")
+            .withColumn("order_id", F.lit(None).cast("string"))
         )
-        totals = gold.cumulative_sales(stored.drop("batch_id")).withColumn("bucket", bucket)
+        dated = rows.unionByName(before).withColumns(date_parts(bought))
         (
-            totals.write.mode("overwrite")
+            placed(gold.cumulative_sales(dated))
+            .where(changed)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("bucket", "period")
             .parquet(result_path)
         )
 
