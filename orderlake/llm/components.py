@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.groups import with_group_value
 from orderlake.llm.stored import stored
 
 
@@ -13,13 +14,11 @@ def linked_to_least(pairs: DataFrame, larger_only: bool) -> DataFrame:
 
     With ``larger_only`` the node's larger neighbours move, otherwise the others and the node itself.
     """
-    least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
-    moved = pairs.join(least, "u")
+    near = with_group_value(pairs, "u", "v", "near", F.min("v"), F.min)
+    least = F.least("near", "u").alias("v")
     if larger_only:
-        return moved.where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-    return moved.where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v")).union(
-        least.select("u", F.col("least").alias("v"))
-    )
+        return near.where("v > u").select(F.col("v").alias("u"), least)
+    return near.select(F.explode(F.array("u", "v")).alias("u"), least)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
+from orderlake.llm.groups import with_group_value
 from orderlake.llm.stored import read_table, stored
 from orderlake.llm.tokens import text_blocks
 
@@ -230,13 +231,12 @@ def similar_classes(
     hubs = keys.groupBy("band").agg(F.min("class_id").alias("hub"), F.count("*").alias("size"))
     near = keys.join(hubs.where("size > 1"), "band").where("class_id != hub")
     clusters = stored(components(near.select("class_id", "hub")), "near-clusters")
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     packs = clusters.count() // PACK_ROWS + 1
 
     block = F.least(F.greatest(F.col("size") / 32, F.lit(BLOCK_ROWS)), F.lit(LARGEST_BLOCK))
     count = F.when(F.col("size") <= BLOCK_ROWS, 1).otherwise(F.ceil(F.col("size") / block))
     members = (
-        clusters.join(sizes, "component")
+        with_group_value(clusters, "component", "node", "size", F.count("*"), F.sum)
         .withColumn("blocks", count.cast("int"))
         .withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     )

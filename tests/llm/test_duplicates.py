@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orderlake.llm import repeated_text
 from orderlake.llm.components import components
+from orderlake.llm.groups import with_group_value
 from orderlake.llm.near_duplicates import likely_among, near_duplicate_groups
 from orderlake.llm.repeated_text import without_repeats
 
@@ -34,6 +35,28 @@ def test_components(spark):
     assert found == {**{i: 1 for i in range(1, 61)}, 70: 70, 80: 70}
 
 
+def test_a_node_with_most_links(spark):
+    links = spark.range(2, 3_000).selectExpr("id as a", "if(id % 3 = 0, id - 1, 1) as b")
+    found = components(links).collect()
+    assert len(found) == 2_999
+    assert {r["component"] for r in found} == {1}
+
+
+def test_values_of_a_common_key_come_from_many_tasks(spark):
+    rows = spark.range(4_000).selectExpr("if(id % 4 = 0, id, 1) as key", "id")
+    sized = with_group_value(rows.hint("merge"), "key", "id", "size", F.count("*"), F.sum)
+    # Small partitions would be joined into one otherwise.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = sized.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted(r["id"] for r in found) == list(range(4_000))
+    assert all(r["size"] == (3_000 if r["key"] == 1 else 1) for r in found)
+    tasks = [r["task"] for r in found if r["key"] == 1]
+    assert max(map(tasks.count, set(tasks))) < 2_000
+
+
 def test_groups_equal_those_of_all_pairs(documents):
     chance = random.Random(3)
     texts = ["", None, " \n", "one two", "one two", "one  two"]
