@@ -35,23 +35,25 @@ def with_outcome(rows: DataFrame, keys: tuple[str, ...], parents: dict[str, Data
     columns = rows.columns
     same = [strip_quotes(c) if _is_id(c) else F.col(c) for c in columns]
     one = F.row_number().over(Window.partitionBy(*same).orderBy(F.struct(*columns))) == 1
-    # Equal rows are counted first, so the window only sees the few ways in which a row's ids are quoted.
+    # Equal rows are counted first, so the window only sees the few ways in which a row's ids are quoted. All rows then
+    # take one path, which moves each of them once a step.
     counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_first", one)
-    firsts, unknown = counted.where("_first").select(*columns), F.lit(False)
+    unknown = F.lit(False)
     for i, (column, values) in enumerate(parents.items()):
         known = values.select(F.col(values.columns[0]).alias(f"_key{i}"), F.lit(True).alias(f"_known{i}"))
-        firsts = firsts.join(known, strip_quotes(column) == F.col(f"_key{i}"), "left")
+        counted = counted.join(known, strip_quotes(column) == F.col(f"_key{i}"), "left")
         unknown |= F.col(column).isNotNull() & F.col(f"_known{i}").isNull()
     no_key = reduce(or_, [F.col(c).isNull() for c in keys])
     outcome = F.when(no_key, "null_key").when(unknown, "orphan").otherwise("accepted")
-    others = (
-        counted.withColumn("_left", F.col("_copies") - F.col("_first").cast("int"))
-        .where("_left > 0")
-        .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_left") - 1, F.lit(COPIES).cast("bigint"))))
-        .withColumn("_now", F.least(F.col("_left") - F.col("_from"), F.lit(COPIES)).cast("int"))
-        .select(*columns, F.explode(F.array_repeat(F.lit("repeated"), F.col("_now"))).alias("outcome"))
+    # One copy of the first way of writing a row gets its outcome, all other copies are repeated.
+    begins = F.col("_first") & (F.col("_from") == 0)
+    now = F.least(F.col("_copies") - F.col("_from"), F.lit(COPIES)).cast("int")
+    own = F.when(begins, F.array("_outcome")).otherwise(F.array().cast("array<string>"))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(COPIES).cast("bigint"))
+    return (
+        counted.select(*columns, "_copies", "_first", outcome.alias("_outcome"), F.explode(starts).alias("_from"))
+        .select(*columns, F.explode(F.concat(own, F.array_repeat(F.lit("repeated"), now - F.size(own)))).alias("outcome"))
     )
-    return firsts.select(*columns, outcome.alias("outcome")).unionByName(others)
 
 
 def pass_raw_tables(store: LayerStore, raw: dict[str, DataFrame]) -> DataFrame:
@@ -66,7 +68,7 @@ def pass_raw_tables(store: LayerStore, raw: dict[str, DataFrame]) -> DataFrame:
             for child, column, parent, parent_column in REFERENCES
             if child == name
         }
-        store.write(with_outcome(raw[name], RAW_KEYS[name], parents), "bronze", name, ("outcome",))
+        store.write(with_outcome(raw[name], RAW_KEYS[name], parents), "bronze", name, ("outcome",), gather=False)
         stored = store.read("bronze", name)
         counts.append(
             stored.groupBy("outcome")
