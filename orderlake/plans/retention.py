@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import strip_quotes
 from orderlake.plans.pipeline import read_bronze, run_reports, write_gold, write_silver
 from orderlake.schemas import MONTH_PARTITIONED
-from orderlake.sources.layers import LayerStore, read_or_empty
+from orderlake.sources.layers import COMPRESSION, LayerStore, read_or_empty
 
 PURGED_TABLES = ("shop_customers", "shop_orders", "order_items", "order_payments", "order_reviews")
 COUNTS = "table_name string, rows_removed bigint, rows_left bigint, replaced boolean"
@@ -29,7 +29,7 @@ def inactive_people(customers: DataFrame, orders: DataFrame, cutoff: dt.datetime
     """
     recent = F.max(F.coalesce(F.col("order_purchase_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(True)))
     return (
-        customers.select("customer_id", "customer_unique_id").where("customer_unique_id is not null").distinct()
+        customers.select("customer_id", "customer_unique_id").where("customer_unique_id is not null")
         .join(orders.groupBy("customer_id").agg(recent.alias("recent")), "customer_id")
         .groupBy("customer_unique_id")
         .agg(F.max("recent").alias("recent"))
@@ -73,7 +73,7 @@ def purge_inactive(store: LayerStore, cutoff: dt.datetime) -> DataFrame:
         _replace_bronze(store)
 
     def keep(name: str, marked: DataFrame) -> DataFrame:
-        marked.write.mode("overwrite").parquet(f"{store.root}/purge/{name}")
+        marked.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{store.root}/purge/{name}")
         return _marked_rows(store, name)
 
     customers, orders = read_bronze(store, "shop_customers"), read_bronze(store, "shop_orders")
