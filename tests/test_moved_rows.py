@@ -1,5 +1,6 @@
 """How rows are picked, moved and stored; all rows are made up for the tests."""
 
+from orderlake.operators.key_filter import likely_among
 from orderlake.plans.quality_gate import with_outcome
 from orderlake.sources.layers import LayerStore
 
@@ -16,3 +17,11 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     store.write(spark.range(5).selectExpr("sha2(cast(id as string), 256) id"), "silver", "ids")
     store.replace_partition(spark.range(5).selectExpr("id", "1 month"), "gold", "months", {"month": 1})
     assert len(list(tmp_path.rglob("*.zstd.parquet"))) == len(list(tmp_path.rglob("*.parquet"))) > 1
+
+
+def test_filter_keeps_all_wanted_keys_and_hardly_any_other(spark):
+    rows = spark.range(5000).selectExpr("nullif(cast(id as string), '0') customer_id", "id")
+    wanted = rows.where("id % 100 = 0").select("customer_id")
+    got = {r.id for r in likely_among(rows, "customer_id", wanted).collect()}
+    assert set(range(0, 5000, 100)) <= got and len(got) < 60
+    assert likely_among(rows, "customer_id", wanted.limit(0)).isEmpty()
