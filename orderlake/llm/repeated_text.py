@@ -209,7 +209,10 @@ def repeated_strings(
 def strings_around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """``bucket``, ``doc_id``, ``text_key``, ``place`` and ``text``: the strings that samples stand for."""
     places = places.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("bucket", "place")).alias("places"))
-    slices = with_text_key(docs).join(places, ["doc_id", "text_key"])
+    # A left join deals out the same rows as the one that removes repeats, so texts move once for all joins.
+    slices = with_text_key(docs).join(places, ["doc_id", "text_key"], "left")
+    text = F.when(F.col("places").isNotNull(), F.col("text")).alias("text")
+    slices = slices.select("doc_id", "text_key", text, "places")
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +220,7 @@ def strings_around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame
             rows = []
             for doc_id, key, text, places in zip(*batch.columns, strict=True):
                 doc_id, key, text = doc_id.as_py(), key.as_py(), text.as_py()
-                for at in places.as_py():
+                for at in places.as_py() or ():
                     place = at["place"]
                     first, count = place >> 2 * COUNT_BITS, place >> COUNT_BITS & COUNT_MASK
                     rows.append((at["bucket"], doc_id, key, place, text[first : first + count + length - 1]))
@@ -238,7 +241,7 @@ def repeats_by_string(docs: DataFrame, places: DataFrame, length: int) -> DataFr
     Each string is looked up by 128 bits of hash, so only equal strings meet, and of those only the
     earliest is kept for comparison.
     """
-    slices = stored(strings_around(docs, places, length), "common-surroundings")
+    slices = strings_around(docs, places, length)
     string = F.substring("text", F.col("offset") + 1, F.lit(length))
     strings = (
         slices.withColumn("offset", F.explode(F.sequence(F.lit(0), strings_at("place") - 1)))
@@ -263,25 +266,33 @@ def repeats_by_string(docs: DataFrame, places: DataFrame, length: int) -> DataFr
     )
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id``, ``text_key``, ``start``, ``end``: byte ranges that strings with an earlier occurrence cover.
+def shared_samples(docs: DataFrame, length: int) -> DataFrame:
+    """The samples whose strings may occur elsewhere, with ``again`` where an equal sample is earlier.
 
-    Ranges of one document may overlap.
+    ``large`` marks buckets of more than LARGEST_BUCKET samples.
     """
-    start, count = start_of("place"), strings_at("place")
-    seen = cover_samples(docs, length)
+    # Both windows stay within buckets, so dealing samples by bucket first moves them only once.
+    seen = cover_samples(docs, length).repartition("bucket")
     # Equal strings around equal samples: all but the first are repeated. Only buckets where the
     # strings differ have anything left to compare.
     turn = F.expr("dense_rank() over (partition by bucket, strings order by doc_id, text_key, place)")
     low, high = (F.expr(f"{f}(strings) over (partition by bucket)") for f in ("min", "max"))
     size = F.expr("count_if(turn = 1) over (partition by bucket)")
-    shared = stored(
+    return (
         seen.select("*", turn.alias("turn"))
         .select("*", (low != high).alias("differ"), (size > LARGEST_BUCKET).alias("large"))
         .where("known or turn > 1 or differ")
-        .select("bucket", "doc_id", "text_key", "place", "large", F.expr("known or turn > 1").alias("again")),
-        "shared-samples",
+        .select("bucket", "doc_id", "text_key", "place", "large", F.expr("known or turn > 1").alias("again"))
     )
+
+
+def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``doc_id``, ``text_key``, ``start``, ``end``: byte ranges that strings with an earlier occurrence cover.
+
+    Ranges of one document may overlap.
+    """
+    start, count = start_of("place"), strings_at("place")
+    shared = stored(shared_samples(docs, length), "shared-samples")
     again = shared.where("again").select(
         "doc_id", "text_key", start.alias("start"), (start + count + length - 1).alias("end")
     )
@@ -348,8 +359,6 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = ranges.groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )
-    texts = with_text_key(docs).withColumn("text", F.coalesce("text", F.lit(b"")))
-
     range_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     types = [pa.int64(), pa.int64(), range_type, pa.binary()]
 
@@ -357,7 +366,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows, waiting = [], 0
             for doc_id, text, spans in zip(*batch.columns, strict=True):
-                text = text.as_py()
+                text = text.as_py() or b""
                 removed: list[list[int]] = []
                 for span in spans.as_py() or ():
                     if removed and span["start"] <= removed[-1][1]:
@@ -377,7 +386,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield in_columns(rows, types, KEPT_NAMES)
 
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
-    joined = texts.join(spans, ["doc_id", "text_key"], "left")
+    joined = with_text_key(docs).join(spans, ["doc_id", "text_key"], "left")
     return joined.drop("text_key").mapInArrow(remove, schema)
 
 

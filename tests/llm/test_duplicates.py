@@ -171,3 +171,23 @@ def test_hashes_of_strings_use_all_bits():
     _, strings, *_ = repeated_text.samples(text, repeated_text.Powers(), 100)
     assert int(np.bitwise_or.reduce(strings)) == (1 << 64) - 1
     assert int(np.bitwise_and.reduce(strings)) == 0
+
+
+def test_samples_of_repeated_strings_move_once(documents):
+    samples = repeated_text.shared_samples(documents(["a text of some words " * 9] * 2), 100)
+    plan = samples._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("largest,joins", [(20_000, 2), (2, 4)])
+def test_texts_move_once_to_find_and_remove_repeats(spark, documents, monkeypatch, largest, joins):
+    monkeypatch.setattr(repeated_text, "LARGEST_BUCKET", largest)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = without_repeats(documents(texts_of_shared_parts()))
+        kept.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") >= joins - 1
