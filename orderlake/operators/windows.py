@@ -23,6 +23,7 @@ _BUCKET = "__bucket"
 _CARRY = "__carry"
 _IS_CARRY = "__is_carry"
 _POS = "__pos"
+_BACK = "__back"
 _N = "__n"
 
 
@@ -103,62 +104,33 @@ def moving_mean(
     of addition cannot change the double result.
     """
     rows = df.withColumn(_BUCKET, bucket)
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*order_cols)
-    whole_bucket = Window.partitionBy(key, _BUCKET)
-    lags = [F.lag(F.struct(F.col(value).alias("v")), k).over(in_bucket) for k in range(1, preceding + 1)]
-    ranked = rows.select(
-        "*",
-        F.row_number().over(in_bucket).alias(_POS),
-        F.count(F.lit(1)).over(whole_bucket).alias(_N),
-        *[lag.alias(f"__lag{k}") for k, lag in enumerate(lags, start=1)],
-    )
+    in_bucket = Window.partitionBy(key, _BUCKET)
     # Last rows of every bucket, in sort order; lag over this short sequence gives, for the first
     # tail row of a bucket, the rows just before the bucket, however sparse earlier buckets are.
-    tails = ranked.where(F.col(_POS) > F.col(_N) - preceding).select(
-        key, _BUCKET, _POS, _N, F.struct(F.col(value).alias("v")).alias("__row")
-    )
+    tails = rows.select(
+        key,
+        _BUCKET,
+        F.struct(value).alias("__row"),
+        F.row_number().over(in_bucket.orderBy(*order_cols)).alias(_POS),
+        F.count(F.lit(1)).over(in_bucket).alias(_N),
+    ).where(F.col(_POS) > F.col(_N) - preceding)
     across = Window.partitionBy(key).orderBy(_BUCKET, _POS)
-    carry = (
-        tails.select(
-            key,
-            _BUCKET,
-            _POS,
-            _N,
-            *[F.lag("__row", k).over(across).alias(f"__carry{k}") for k in range(1, preceding + 1)],
-        )
-        .where(F.col(_POS) == F.greatest(F.col(_N) - preceding + 1, F.lit(1)))
-        .drop(_POS, _N)
+    before = F.array(
+        *[F.struct(F.lit(k).alias(_BACK), F.lag("__row", k).over(across).alias("row")) for k in range(1, preceding + 1)]
     )
-    heads = ranked.where(F.col(_POS) <= preceding)
-    body = ranked.where(F.col(_POS) > preceding)
-    joined_heads = heads.join(
-        carry.withColumnRenamed(key, "__ckey").withColumnRenamed(_BUCKET, "__cbucket"),
-        F.col(key).eqNullSafe(F.col("__ckey")) & (F.col(_BUCKET) == F.col("__cbucket")),
-        "left",
+    carry_rows = (
+        tails.select(key, _BUCKET, _POS, _N, before.alias(_CARRY))
+        .where(F.col(_POS) == F.greatest(F.col(_N) - preceding + 1, F.lit(1)))
+        .select(key, _BUCKET, F.explode(_CARRY).alias(_CARRY))
+        .where(F.col(f"{_CARRY}.row").isNotNull())
+        .select(key, _BUCKET, f"{_CARRY}.{_BACK}", f"{_CARRY}.row.{value}")
     )
-    # For a head row at position p, the k-th row before it is in-bucket lag k when k < p, else
-    # carried row k - p + 1.
-    fixed = joined_heads.withColumns(
-        {
-            f"__lag{k}": F.when(F.col(_POS) > k, F.col(f"__lag{k}")).otherwise(
-                F.coalesce(
-                    *[
-                        F.when(F.col(_POS) == p, F.col(f"__carry{k - p + 1}"))
-                        for p in range(1, k + 1)
-                    ]
-                )
-            )
-            for k in range(1, preceding + 1)
-        }
-    ).drop("__ckey", "__cbucket", *[f"__carry{k}" for k in range(1, preceding + 1)])
-    window_values = [F.col(value).cast("double")] + [
-        F.col(f"__lag{k}.v").cast("double") for k in range(1, preceding + 1)
-    ]
-    total = sum((F.coalesce(v, F.lit(0.0)) for v in window_values[1:]), F.coalesce(window_values[0], F.lit(0.0)))
-    present = sum((v.isNotNull().cast("int") for v in window_values[1:]), window_values[0].isNotNull().cast("int"))
-    mean = F.when(present > 0, total / present)
+    # Carried rows come before the bucket's own, the furthest back first.
+    frame = in_bucket.orderBy(F.col(_BACK).desc(), *order_cols).rowsBetween(-preceding, Window.currentRow)
     return (
-        body.unionByName(fixed)
-        .withColumn(output, mean)
-        .drop(_BUCKET, _POS, _N, *[f"__lag{k}" for k in range(1, preceding + 1)])
+        rows.withColumn(_BACK, F.lit(0))
+        .unionByName(carry_rows, allowMissingColumns=True)
+        .withColumn(output, F.avg(value).over(frame).cast("double"))
+        .where(F.col(_BACK) == 0)
+        .drop(_BUCKET, _BACK)
     )

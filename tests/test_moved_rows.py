@@ -1,7 +1,12 @@
 """How rows are picked, moved and stored; all rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from orderlake.operators.key_filter import likely_among
+from orderlake.operators.windows import moving_mean
+from orderlake.plans.pipeline import write_bronze
 from orderlake.plans.quality_gate import with_outcome
+from orderlake.schemas import RAW_SCHEMAS
 from orderlake.sources.layers import LayerStore
 
 
@@ -25,3 +30,23 @@ def test_filter_keeps_all_wanted_keys_and_hardly_any_other(spark):
     got = {r.id for r in likely_among(rows, "customer_id", wanted).collect()}
     assert set(range(0, 5000, 100)) <= got and len(got) < 60
     assert likely_among(rows, "customer_id", wanted.limit(0)).isEmpty()
+
+
+def test_moving_mean_moves_rows_once_for_tails_and_once_for_means(spark):
+    rows = spark.range(100).selectExpr("id % 3 k", "id at", "cast(id as int) days")
+    means = moving_mean(rows, "k", [F.col("at")], "days", "mean", F.floor(F.col("at") / 10))
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.split("\n") if "Exchange hashpartitioning(k" in line and "__bucket" in line]
+    assert len(moved) == 2
+
+
+def test_bronze_orders_go_straight_into_month_folders(spark, tmp_path):
+    raw = {name: spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
+    made_up = spark.range(0, 8, 1, 4).selectExpr(
+        "cast(id as string) order_id", "timestamp_ntz'2018-01-05' order_purchase_timestamp"
+    )
+    raw["shop_orders"] = raw["shop_orders"].unionByName(made_up, allowMissingColumns=True)
+    write_bronze(LayerStore(spark, str(tmp_path)), raw)
+    month = tmp_path / "bronze" / "shop_orders" / "year=2018" / "month=1"
+    assert spark.read.parquet(str(month)).count() == 8
+    assert len(list(month.glob("*.parquet"))) == 4
